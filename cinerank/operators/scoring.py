@@ -94,17 +94,20 @@ class ItemVectors:
         )
 
 
-def _user_scores(batch: pd.DataFrame, items: dict) -> np.ndarray:
-    p = np.vstack(batch["embedding"].to_numpy()).astype(np.float64) if len(batch) else np.zeros((0, items["q"].shape[1]))
-    s = p @ items["q"].T + batch["bias"].to_numpy(dtype=np.float64)[:, None] + items["b"][None, :]
-    return np.round(s, SCORE_DECIMALS)
+def scoring_kernels(decimals: int = SCORE_DECIMALS):
+    """Scoring helpers for Python workers, built as closures so tasks need only NumPy and pandas."""
 
+    def user_scores(batch, items):
+        p = np.vstack(batch["embedding"].to_numpy()).astype(np.float64) if len(batch) else np.zeros((0, items["q"].shape[1]))
+        s = p @ items["q"].T + batch["bias"].to_numpy(dtype=np.float64)[:, None] + items["b"][None, :]
+        return np.round(s, decimals)
 
-def _ranks(scores: np.ndarray) -> np.ndarray:
-    """rank = number of other items scoring at least as high (ties count against the item)."""
-    ordered = np.sort(scores)
-    n = scores.shape[0]
-    return n - np.searchsorted(ordered, scores, side="left") - 1
+    def ranks_of(scores, ordered=None):
+        """rank = number of items scoring at least as high, minus the item itself (ties count against it)."""
+        ordered = np.sort(scores) if ordered is None else ordered
+        return ordered.shape[0] - np.searchsorted(ordered, scores, side="left") - 1
+
+    return user_scores, ranks_of
 
 
 RANK_SCHEMA = T.StructType(
@@ -121,6 +124,7 @@ def rank_items(reps: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, rows_per_c
     """Score and rank every indexed movie for every indexed user: (user_id, movie_id, score, rank)."""
     items = ItemVectors(reps, max_bytes)
     bc = items.broadcast
+    user_scores, ranks_of = scoring_kernels()
 
     def rank_batches(batches):
         it = bc.value
@@ -128,8 +132,8 @@ def rank_items(reps: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, rows_per_c
         for batch in batches:
             for start in range(0, len(batch), step):
                 part = batch.iloc[start:start + step]
-                scores = _user_scores(part, it)
-                ranks = np.vstack([_ranks(row) for row in scores]) if len(part) else scores.astype(np.int64)
+                scores = user_scores(part, it)
+                ranks = np.vstack([ranks_of(row) for row in scores]) if len(part) else scores.astype(np.int64)
                 m = len(it["ids"])
                 yield pd.DataFrame(
                     {
@@ -163,13 +167,14 @@ def recommend_top_k(reps: DataFrame, interactions: DataFrame, k: int = 10, max_b
     """The k highest-scoring movies each user has not rated (ties by movie id), numbered from 1."""
     items = ItemVectors(reps, max_bytes)
     bc = items.broadcast
+    user_scores, _ = scoring_kernels()
 
     def top_batches(batches):
         it = bc.value
         pos_of_idx = {int(v): i for i, v in enumerate(it["idx"])}
         order_ids = it["ids"]
         for batch in batches:
-            scores = _user_scores(batch, it)
+            scores = user_scores(batch, it)
             out_u, out_p, out_m, out_s = [], [], [], []
             for row, uid, seen in zip(scores, batch["id"], batch["items"]):
                 row = row.copy()
@@ -208,21 +213,21 @@ def user_metrics(reps: DataFrame, interactions: DataFrame, k: int = 5, max_bytes
     """Per user with positives: precision@k (always divided by k) and ROC AUC (null when N = 0)."""
     items = ItemVectors(reps, max_bytes)
     bc = items.broadcast
+    user_scores, ranks_of = scoring_kernels()
 
     def metric_batches(batches):
         it = bc.value
         pos_of_idx = {int(v): i for i, v in enumerate(it["idx"])}
         n_items = len(it["ids"])
         for batch in batches:
-            scores = _user_scores(batch, it)
+            scores = user_scores(batch, it)
             out = []
             for row, uidx, seen in zip(scores, batch["user_idx"], batch["items"]):
                 cols = sorted({pos_of_idx[int(s)] for s in seen if int(s) in pos_of_idx})
                 p = len(cols)
                 if p == 0:
                     continue
-                ordered = np.sort(row)
-                ranks = n_items - np.searchsorted(ordered, row[cols], side="left") - 1
+                ranks = ranks_of(row[cols], np.sort(row))
                 precision = float((ranks < k).sum()) / k
                 neg = n_items - p
                 auc = None
