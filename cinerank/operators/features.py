@@ -58,15 +58,28 @@ def build_user_features(
     ustats = stats.user_stats(ratings).persist()
     ugs = stats.user_genre_stats(genres).persist()
     labels = stats.label_vocabulary(ugs)
-    counts = stats.user_genre_counts(ustats, ugs, labels)
-    values = transforms.user_stat_columns(ustats, counts)
-    bins = transforms.quantile_bins(values, approximate).persist()
-    means = stats.user_genre_means(ugs, labels)
-    zscores = transforms.user_genre_zscore(means)
-    supported = sorted(r["genre"] for r in collect_bounded(stats.genre_user_support(ugs, min_genre_users), stats.VOCABULARY_LIMIT, "supported genres"))
-    top_one_hot = transforms.top_genre_one_hot(ugs, supported)
-    top = transforms.user_top_genres(ugs, supported)
-    bias = ustats.select("user_id", F.lit("user_bias").alias("feature"), F.lit(1.0).alias("value"))
+    values = transforms.user_stat_columns(ustats, stats.user_genre_counts(ustats, ugs, labels)).persist()
+    supported = sorted(
+        r["genre"]
+        for r in collect_bounded(stats.genre_user_support(ugs, min_genre_users), stats.VOCABULARY_LIMIT, "supported genres")
+    )
+    return assemble_user_features(ustats, ugs, labels, values, supported, approximate)
+
+
+def assemble_user_features(
+    user_stats: DataFrame,
+    genre_stats: DataFrame,
+    labels: list,
+    binned_values: DataFrame,
+    supported: list,
+    approximate: bool = False,
+) -> UserFeatureSet:
+    """The user feature table from already computed statistics (see :func:`build_user_features`)."""
+    bins = transforms.quantile_bins(binned_values, approximate).persist()
+    zscores = transforms.user_genre_zscore(stats.user_genre_means(genre_stats, labels))
+    top_one_hot = transforms.top_genre_one_hot(genre_stats, supported)
+    top = transforms.user_top_genres(genre_stats, supported)
+    bias = user_stats.select("user_id", F.lit("user_bias").alias("feature"), F.lit(1.0).alias("value"))
     features = (
         transforms.bin_one_hot(bins)
         .unionByName(zscores)
@@ -77,9 +90,9 @@ def build_user_features(
     return UserFeatureSet(features, bins, top, labels, supported)
 
 
-def item_raw_statistics(ratings: DataFrame, approximate: bool = False) -> DataFrame:
+def item_raw_statistics(ratings: DataFrame, approximate: bool = False, movie_stats: DataFrame | None = None) -> DataFrame:
     """(movie_id, avg_rating, num_ratings, popular) for every rated id: z-scored mean, ln(1 + count), flag."""
-    mstats = stats.movie_stats(ratings).persist()
+    mstats = movie_stats if movie_stats is not None else stats.movie_stats(ratings).persist()
     z = transforms.movie_rating_zscore(mstats)
     pop = transforms.popular_movies(mstats, approximate=approximate)
     return z.join(pop, "movie_id").select(
@@ -102,11 +115,16 @@ def build_item_features(
     Unrated movies keep their three statistics as null cells; other zero cells are
     left out. Rated ids missing from the catalogue get no rows here.
     """
-    raw = item_raw_statistics(ratings, approximate)
+    raw = item_raw_statistics(ratings, approximate).persist()
     supported = sorted(
         r["genre"]
         for r in collect_bounded(stats.genre_movie_support(current, min_genre_movies), stats.VOCABULARY_LIMIT, "supported genres")
     )
+    return assemble_item_features(current, raw, supported, eras)
+
+
+def assemble_item_features(current: DataFrame, raw: DataFrame, supported: list, eras=parse.ERAS) -> ItemFeatureSet:
+    """The item feature table from the rated-movie statistics (see :func:`build_item_features`)."""
     numeric = current.select("movie_id").join(raw, "movie_id", "left").select(
         "movie_id",
         F.inline(

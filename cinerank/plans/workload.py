@@ -85,7 +85,7 @@ class Workload:
     # ------------------------------------------------------------ stats
     @cached_property
     def user_stats(self) -> DataFrame:
-        return stats.user_stats(self.ratings)
+        return self._keep(stats.user_stats(self.ratings))
 
     @cached_property
     def user_genre_stats(self) -> DataFrame:
@@ -103,6 +103,10 @@ class Workload:
     def supported_user_genres(self) -> list:
         return sorted(r["genre"] for r in stats.genre_user_support(self.user_genre_stats, self.min_genre_users).collect())
 
+    @cached_property
+    def supported_movie_genres(self) -> list:
+        return sorted(r["genre"] for r in stats.genre_movie_support(self.current, self.min_genre_movies).collect())
+
     @cached_property
     def user_genre_counts(self) -> DataFrame:
         return stats.user_genre_counts(self.user_stats, self.user_genre_stats, self.genre_labels)
@@ -118,15 +122,22 @@ class Workload:
     # ---------------------------------------------------------- features
     @cached_property
     def user_feature_set(self) -> features.UserFeatureSet:
-        return features.build_user_features(self.ratings, self.genres, self.min_genre_users, self.approximate)
+        return features.assemble_user_features(
+            self.user_stats,
+            self.user_genre_stats,
+            self.genre_labels,
+            self.binned_values,
+            self.supported_user_genres,
+            self.approximate,
+        )
 
     @cached_property
     def item_feature_set(self) -> features.ItemFeatureSet:
-        return features.build_item_features(self.ratings, self.current, self.min_genre_movies, approximate=self.approximate)
+        return features.assemble_item_features(self.current, self.item_raw, self.supported_movie_genres)
 
     @cached_property
     def item_raw(self) -> DataFrame:
-        return self._keep(features.item_raw_statistics(self.ratings, self.approximate))
+        return self._keep(features.item_raw_statistics(self.ratings, self.approximate, self.movie_stats))
 
     @cached_property
     def index(self) -> DataFrame:

@@ -27,8 +27,8 @@ def distinct_lines(rating_rows: DataFrame, *extra: str) -> DataFrame:
     return rating_rows.select(*cols).distinct()
 
 
-def rating_lines(rating_rows: DataFrame, *extra: str) -> DataFrame:
-    """Every distinct rating line with its parsed rating and rejection reason (null if accepted)."""
+def classify_lines(lines: DataFrame, *extra: str) -> DataFrame:
+    """Adds the parsed rating ('value') and the rejection reason (null if accepted) to raw rating lines."""
     short = (
         F.col("user_id").isNull()
         | F.col("movie_id").isNull()
@@ -36,7 +36,7 @@ def rating_lines(rating_rows: DataFrame, *extra: str) -> DataFrame:
         | F.col("rated_at").isNull()
     )
     reason = F.when(short, F.lit("too_few_fields")).otherwise(parse.rating_reason(F.col("rating")))
-    return distinct_lines(rating_rows, *extra).select(
+    return lines.select(
         "line_no",
         "user_id",
         "movie_id",
@@ -47,10 +47,14 @@ def rating_lines(rating_rows: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def accepted_lines(rating_rows: DataFrame, *extra: str) -> DataFrame:
-    """Accepted lines in the clean ratings layout, plus any extra raw columns asked for."""
-    lines = rating_lines(rating_rows, *extra).where(F.col("reason").isNull())
-    return lines.select(
+def rating_lines(rating_rows: DataFrame, *extra: str) -> DataFrame:
+    """Every distinct rating line with its parsed rating and rejection reason (null if accepted)."""
+    return classify_lines(distinct_lines(rating_rows, *extra), *extra)
+
+
+def clean_layout(lines: DataFrame, *extra: str) -> DataFrame:
+    """Accepted classified lines in the clean ratings layout, plus extra columns."""
+    return lines.where(F.col("reason").isNull()).select(
         "line_no",
         parse.review_key(F.col("user_id"), F.col("movie_id")).alias("review_id"),
         "user_id",
@@ -60,6 +64,11 @@ def accepted_lines(rating_rows: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def accepted_lines(rating_rows: DataFrame, *extra: str) -> DataFrame:
+    """Accepted lines in the clean ratings layout, plus any extra raw columns asked for."""
+    return clean_layout(rating_lines(rating_rows, *extra), *extra)
+
+
 def load_ratings(rating_rows: DataFrame) -> DataFrame:
     """The clean ratings table: one row per distinct accepted line."""
     return accepted_lines(rating_rows).select(*RATING_COLUMNS)
