@@ -123,3 +123,16 @@ def era_label(year: Column, eras=ERAS) -> Column:
 def underscore_spaces(label: Column) -> Column:
     """Replaces each space by '_', as in the count_ and avg_rating_ feature names."""
     return F.replace(label, F.lit(" "), F.lit("_"))
+
+
+# The same white space as SPACE_CLASS, written for RE2 (DuckDB) in reference SQL.
+SPACE_CLASS_SQL = r"[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+STRIP_SQL = rf"'^{SPACE_CLASS_SQL}+|{SPACE_CLASS_SQL}+$'"
+NUMBER_SQL = rf"'^{SPACE_CLASS_SQL}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{SPACE_CLASS_SQL}*$'"
+NON_FINITE_SQL = rf"'(?i)^{SPACE_CLASS_SQL}*[+-]?(nan|inf|infinity){SPACE_CLASS_SQL}*$'"
+ERA_SQL = """CASE WHEN year >= 1900 AND year < 1980 THEN '<1980'
+     WHEN year >= 1980 AND year < 1990 THEN '1980-1989'
+     WHEN year >= 1990 AND year < 2000 THEN '1990-1999'
+     WHEN year >= 2000 AND year < 2010 THEN '2000-2009'
+     WHEN year >= 2010 AND year < 2020 THEN '2010-2019'
+     WHEN year >= 2020 AND year < 2025 THEN '>=2020' END"""

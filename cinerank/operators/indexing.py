@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators.ordering import add_positions, select_ranks
+from cinerank.sources.ratings import RATINGS_CTES
 
 
 def first_seen_index(ratings: DataFrame, id_column: str) -> DataFrame:
@@ -82,3 +83,19 @@ def first_valid_rows(ratings: DataFrame, n: int = 1_000_000) -> DataFrame:
     g = F.lit("all").alias("g")
     last = select_ranks(ratings.select(g, "line_no"), "g", "line_no", None, {"all": [n - 1]})[("all", n - 1)]
     return ratings.where(F.col("line_no") <= last)
+
+
+# Reference SQL: first-seen numbering, interaction cells and the first accepted lines.
+INDEX_CTES = f"""{RATINGS_CTES},
+user_index AS (SELECT user_id AS id, row_number() OVER (ORDER BY min(line_no)) - 1 AS idx FROM ratings GROUP BY user_id),
+movie_index AS (SELECT movie_id AS id, row_number() OVER (ORDER BY min(line_no)) - 1 AS idx FROM ratings GROUP BY movie_id)"""
+
+ID_INDEX_SQL = f"""WITH {INDEX_CTES}
+SELECT 'user' AS kind, id, idx FROM user_index UNION ALL SELECT 'movie' AS kind, id, idx FROM movie_index"""
+
+INTERACTIONS_SQL = f"""WITH {INDEX_CTES}
+SELECT r.line_no, u.idx AS user_idx, m.idx AS item_idx, CAST(r.rating AS FLOAT) AS rating
+FROM ratings r JOIN user_index u ON r.user_id = u.id JOIN movie_index m ON r.movie_id = m.id"""
+
+FIRST_VALID_ROWS_SQL = f"""WITH {RATINGS_CTES}
+SELECT line_no, review_id, user_id, movie_id, rating FROM ratings ORDER BY line_no LIMIT 1000000"""

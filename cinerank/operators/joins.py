@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions import parse
+from cinerank.sources.catalog import CATALOG_CTES
+from cinerank.sources.ratings import RATINGS_CTES
 
 JOINED_COLUMNS = [
     "line_no",
@@ -71,3 +73,32 @@ def catalog_with_stats(current: DataFrame, movie_stats: DataFrame) -> DataFrame:
 def keep_labels(rows: DataFrame, labels: list[str], column: str = "genre") -> DataFrame:
     """Keeps the rows whose label is one of a small, already collected list (compared exactly)."""
     return rows.where(F.col(column).isin(labels))
+
+
+# Reference SQL: the joined ratings ("joined") and their genre rows ("genre_rows").
+JOINED_CTES = f"""{RATINGS_CTES}, {CATALOG_CTES},
+joined AS (
+  SELECT r.line_no, m.line_no AS catalog_line_no, r.review_id, r.user_id, r.movie_id, r.rating, m.title, m.year, m.genres
+  FROM ratings r JOIN movies m ON r.movie_id = m.movie_id),
+genre_rows AS (
+  SELECT line_no, catalog_line_no, user_id, movie_id, rating, unnest(string_split(genres, '|')) AS genre FROM joined)"""
+
+RATINGS_WITH_MOVIES_SQL = f"""WITH {JOINED_CTES}
+SELECT line_no, catalog_line_no, review_id, user_id, movie_id, rating, title, year, genres FROM joined"""
+
+RATINGS_WITH_USERS_SQL = f"""WITH {JOINED_CTES}
+SELECT j.line_no, j.catalog_line_no, j.review_id, j.user_id, j.movie_id, j.rating, j.title, j.year, j.genres,
+       v.age, v.gender, v.occupation, v.zip_code
+FROM joined j JOIN viewers v ON j.user_id = v.user_id"""
+
+RATING_GENRES_SQL = f"""WITH {JOINED_CTES}
+SELECT line_no, catalog_line_no, user_id, movie_id, rating, genre FROM genre_rows"""
+
+RATINGS_IN_TOP_GENRES_SQL = f"""WITH {JOINED_CTES},
+top AS (SELECT genre FROM genre_rows GROUP BY genre ORDER BY count(*) DESC, genre LIMIT 10)
+SELECT line_no, catalog_line_no, user_id, movie_id, rating, genre FROM genre_rows WHERE genre IN (SELECT genre FROM top)"""
+
+CATALOG_WITH_STATS_SQL = f"""WITH {RATINGS_CTES}, {CATALOG_CTES},
+movie_stats AS (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS num_ratings FROM ratings GROUP BY movie_id)
+SELECT c.movie_id, c.title, c.year, c.genres, s.avg_rating, s.num_ratings
+FROM current_movies c LEFT JOIN movie_stats s ON c.movie_id = s.movie_id"""

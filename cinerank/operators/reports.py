@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.operators.joins import JOINED_COLUMNS
+from cinerank.operators.joins import JOINED_COLUMNS, JOINED_CTES
 
 # Column types of the joined ratings, as reported by the profile.
 JOINED_TYPES = {
@@ -134,3 +134,49 @@ def eda_report(joined: DataFrame, genres: DataFrame, k: int = 10) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL for the report sections.
+_PROFILE_ROWS = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i} AS position, '{t}' AS data_type, count(*) AS rows, count({c}) AS non_null FROM joined"
+    for i, (c, t) in enumerate(JOINED_TYPES.items(), start=1)
+)
+DATASET_PROFILE_SQL = f"WITH {JOINED_CTES} {_PROFILE_ROWS}"
+
+RATING_DISTRIBUTION_SQL = f"WITH {JOINED_CTES} SELECT rating, count(*) AS count FROM joined GROUP BY rating"
+
+TOP_TITLES_SQL = f"""WITH {JOINED_CTES},
+counts AS (SELECT title, count(*) AS count FROM joined GROUP BY title),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, title) AS INTEGER) AS position, title, count FROM counts)
+SELECT position, title, count FROM ranked WHERE position <= 10"""
+
+TOP_GENRES_SQL = f"""WITH {JOINED_CTES},
+counts AS (SELECT genre, count(*) AS count FROM genre_rows GROUP BY genre),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY count DESC, genre) AS INTEGER) AS position, genre, count FROM counts)
+SELECT position, genre, count FROM ranked WHERE position <= 10"""
+
+TOP_GENRE_RATINGS_SQL = f"""WITH {JOINED_CTES},
+counts AS (SELECT genre, count(*) AS count, avg(rating) AS avg_rating FROM genre_rows GROUP BY genre),
+top AS (SELECT * FROM counts ORDER BY count DESC, genre LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, genre) AS INTEGER) AS position, genre, avg_rating, count FROM top"""
+
+RATING_BY_YEAR_SQL = f"""WITH {JOINED_CTES}
+SELECT year, avg(rating) AS avg_rating, count(*) AS count FROM joined WHERE year IS NOT NULL GROUP BY year"""
+
+DUPLICATE_RATINGS_SQL = f"""WITH {JOINED_CTES},
+pairs AS (SELECT count(*) AS n FROM joined GROUP BY user_id, movie_id)
+SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicates, count(*) AS pairs FROM pairs"""
+
+EDA_REPORT_SQL = f"""WITH {JOINED_CTES},
+profile AS ({_PROFILE_ROWS}),
+title_counts AS (SELECT title, count(*) AS count FROM joined GROUP BY title),
+top_titles AS (SELECT row_number() OVER (ORDER BY count DESC, title) AS position, title, count FROM title_counts),
+genre_counts AS (SELECT genre, count(*) AS count, avg(rating) AS avg_rating FROM genre_rows GROUP BY genre),
+top_genres AS (SELECT * FROM genre_counts ORDER BY count DESC, genre LIMIT 10),
+pairs AS (SELECT count(*) AS n FROM joined GROUP BY user_id, movie_id)
+SELECT 'dataset_profile' AS section, column_name AS label, CAST(non_null AS DOUBLE) AS value, CAST(position AS INTEGER) AS rank FROM profile
+UNION ALL SELECT 'rating_distribution', CAST(rating AS VARCHAR), CAST(count(*) AS DOUBLE), CAST(NULL AS INTEGER) FROM joined GROUP BY rating
+UNION ALL SELECT 'top_titles', title, CAST(count AS DOUBLE), CAST(position AS INTEGER) FROM top_titles WHERE position <= 10
+UNION ALL SELECT 'top_genre_ratings', genre, avg_rating, CAST(row_number() OVER (ORDER BY avg_rating DESC, genre) AS INTEGER) FROM top_genres
+UNION ALL SELECT 'rating_by_year', CAST(year AS VARCHAR), avg(rating), CAST(NULL AS INTEGER) FROM joined WHERE year IS NOT NULL GROUP BY year
+UNION ALL SELECT 'duplicate_ratings', 'duplicates', CAST(coalesce(sum(n - 1), 0) AS DOUBLE), CAST(NULL AS INTEGER) FROM pairs"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions import parse
+from cinerank.operators.joins import JOINED_CTES
 from cinerank.operators.ordering import collect_bounded
 
 # Upper bound on the number of distinct genre labels collected as a vocabulary.
@@ -122,3 +123,32 @@ def movie_stats(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(
         F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("num_ratings")
     )
+
+
+# Reference SQL for the statistics. "ugs" is user_genre_stats, "labels" its distinct labels.
+STATS_CTES = f"""{JOINED_CTES},
+user_stats AS (
+  SELECT user_id, count(*) AS num_ratings, avg(rating) AS mean_rating, coalesce(var_samp(rating), 0) AS rating_var
+  FROM ratings GROUP BY user_id),
+ugs AS (SELECT user_id, genre, count(*) AS count, avg(rating) AS avg_rating FROM genre_rows GROUP BY user_id, genre),
+labels AS (SELECT DISTINCT genre FROM ugs),
+user_genre_counts AS (
+  SELECT u.user_id, l.genre, 'count_' || replace(l.genre, ' ', '_') AS feature, coalesce(s.count, 0) AS count
+  FROM user_stats u CROSS JOIN labels l LEFT JOIN ugs s ON s.user_id = u.user_id AND s.genre = l.genre),
+user_genre_means AS (
+  SELECT u.user_id, l.genre, 'avg_rating_' || replace(l.genre, ' ', '_') AS feature, coalesce(s.avg_rating, 0.0) AS avg_rating
+  FROM (SELECT DISTINCT user_id FROM ugs) u CROSS JOIN labels l LEFT JOIN ugs s ON s.user_id = u.user_id AND s.genre = l.genre),
+user_support AS (SELECT genre, count(*) AS users FROM ugs GROUP BY genre HAVING count(*) >= 50),
+movie_support AS (
+  SELECT genre, count(DISTINCT movie_id) AS movies
+  FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM current_movies)
+  WHERE genre <> '' GROUP BY genre HAVING count(DISTINCT movie_id) >= 20),
+movie_stats AS (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS num_ratings FROM ratings GROUP BY movie_id)"""
+
+USER_STATS_SQL = f"WITH {STATS_CTES} SELECT user_id, num_ratings, mean_rating, rating_var FROM user_stats"
+USER_GENRE_STATS_SQL = f"WITH {STATS_CTES} SELECT user_id, genre, count, avg_rating FROM ugs"
+USER_GENRE_COUNTS_SQL = f"WITH {STATS_CTES} SELECT user_id, genre, feature, count FROM user_genre_counts"
+USER_GENRE_MEANS_SQL = f"WITH {STATS_CTES} SELECT user_id, genre, feature, avg_rating FROM user_genre_means"
+GENRE_USER_SUPPORT_SQL = f"WITH {STATS_CTES} SELECT genre, users FROM user_support"
+GENRE_MOVIE_SUPPORT_SQL = f"WITH {STATS_CTES} SELECT genre, movies FROM movie_support"
+MOVIE_STATS_SQL = f"WITH {STATS_CTES} SELECT movie_id, avg_rating, num_ratings FROM movie_stats"

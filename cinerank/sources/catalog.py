@@ -51,3 +51,28 @@ def catalog_current(movie_rows: DataFrame) -> DataFrame:
         F.col("first.year").alias("year"),
         F.col("first.genres").alias("genres"),
     )
+
+
+# Reference SQL: accepted catalogue lines ("movies") and the earliest line per id ("current_movies").
+CATALOG_CTES = f"""
+catalog_line AS (
+  SELECT line_no,
+         regexp_replace(movie_id, {parse.STRIP_SQL}, '', 'g') AS movie_id,
+         title AS raw_title,
+         regexp_extract(title, '\\(([0-9]{{4}})\\)', 1) AS ydigits,
+         genres AS raw_genres,
+         CASE WHEN movie_id IS NULL OR title IS NULL OR genres IS NULL THEN 'too_few_fields' END AS reason
+  FROM movie_rows),
+movies AS (
+  SELECT line_no, movie_id,
+         CASE WHEN ydigits <> '' THEN regexp_replace(replace(raw_title, '(' || ydigits || ')', ''), {parse.STRIP_SQL}, '', 'g')
+              ELSE raw_title END AS title,
+         CASE WHEN ydigits <> '' THEN CAST(ydigits AS INTEGER) END AS year,
+         array_to_string(list_sort(list_distinct(string_split(raw_genres, '|'))), '|') AS genres
+  FROM catalog_line WHERE reason IS NULL),
+current_movies AS (
+  SELECT movie_id, line_no, title, year, genres FROM movies
+  QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY line_no) = 1)"""
+
+LOAD_CATALOG_SQL = f"WITH {CATALOG_CTES} SELECT line_no, movie_id, title, year, genres FROM movies"
+CATALOG_CURRENT_SQL = f"WITH {CATALOG_CTES} SELECT movie_id, line_no, title, year, genres FROM current_movies"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.sources.catalog import catalog_lines
-from cinerank.sources.ratings import rating_lines
+from cinerank.sources.catalog import CATALOG_CTES, catalog_lines
+from cinerank.sources.ratings import RATINGS_CTES, rating_lines
 
 
 def rejected_rows(movie_rows: DataFrame, rating_rows: DataFrame) -> DataFrame:
@@ -26,3 +26,9 @@ def rejected_rows(movie_rows: DataFrame, rating_rows: DataFrame) -> DataFrame:
         .select(F.lit("ratings").alias("source"), "line_no", "reason")
     )
     return movies.unionByName(ratings)
+
+# Reference SQL for the quarantine.
+REJECTED_ROWS_SQL = f"""WITH {CATALOG_CTES}, {RATINGS_CTES}
+SELECT 'movies' AS source, line_no, reason FROM catalog_line WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'ratings' AS source, line_no, reason FROM rating_class WHERE reason IS NOT NULL"""

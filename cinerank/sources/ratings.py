@@ -113,3 +113,33 @@ def merge_latest(*tables: DataFrame) -> DataFrame:
         F.col("best.rating").alias("rating"),
         F.col("best.rated_at").alias("rated_at"),
     )
+
+
+# Reference SQL: classified distinct lines ("rating_class") and the clean ratings ("ratings").
+RATINGS_CTES = f"""
+rating_line AS (SELECT DISTINCT line_no, user_id, movie_id, rating, rated_at, arrived_at FROM rating_rows),
+rating_value AS (
+  SELECT *, CASE WHEN regexp_full_match(rating, {parse.NUMBER_SQL})
+                 THEN TRY_CAST(regexp_replace(rating, {parse.STRIP_SQL}, '', 'g') AS DOUBLE) END AS value
+  FROM rating_line),
+rating_class AS (
+  SELECT line_no, user_id, movie_id, rated_at, arrived_at, value,
+         CASE WHEN user_id IS NULL OR movie_id IS NULL OR rating IS NULL OR rated_at IS NULL THEN 'too_few_fields'
+              WHEN value IS NOT NULL AND value >= 0.5 AND value <= 5.0 THEN NULL
+              WHEN value IS NOT NULL OR regexp_full_match(rating, {parse.NON_FINITE_SQL}) THEN 'out_of_range'
+              ELSE 'not_a_number' END AS reason
+  FROM rating_value),
+ratings AS (
+  SELECT line_no, 'r' || user_id || '_' || movie_id AS review_id, user_id, movie_id, value AS rating, arrived_at
+  FROM rating_class WHERE reason IS NULL)"""
+
+LOAD_RATINGS_SQL = f"WITH {RATINGS_CTES} SELECT line_no, review_id, user_id, movie_id, rating FROM ratings"
+
+LATEST_RATINGS_SQL = f"""WITH {RATINGS_CTES},
+timed AS (
+  SELECT line_no, user_id, movie_id, value AS rating,
+         CASE WHEN regexp_full_match(rated_at, '-?[0-9]{{1,12}}(\\.0)?')
+              THEN make_timestamp(CAST(regexp_replace(rated_at, '\\.0$', '') AS BIGINT) * 1000000) END AS rated_at
+  FROM rating_class WHERE reason IS NULL)
+SELECT user_id, movie_id, line_no, rating, rated_at FROM timed
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, line_no DESC) = 1"""

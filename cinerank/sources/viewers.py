@@ -19,3 +19,7 @@ def load_viewers(spark: SparkSession, viewers: DataFrame | None = None) -> DataF
         return empty
     conformed = empty.unionByName(viewers, allowMissingColumns=True)
     return conformed.select(*[conformed[c].cast(f.dataType).alias(c) for c, f in zip(USER_COLUMNS, VIEWERS_SCHEMA.fields)])
+
+
+# Reference SQL: profiles as given.
+LOAD_VIEWERS_SQL = "SELECT user_id, age, gender, occupation, zip_code FROM viewers"
