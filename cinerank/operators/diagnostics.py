@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SIDE_OF_KIND = F.when(F.col("kind") == "user", "user").otherwise("item")
+from cinerank.operators.features import FEATURE_CTES
+
+def side_of_kind():
+    """Users form the 'user' side of the feature matrices, movies the 'item' side."""
+    return F.when(F.col("kind") == "user", "user").otherwise("item")
 
 
 def indexed_rows(index: DataFrame) -> DataFrame:
     """(side, row_idx) of every indexed id; users form the 'user' side, movies the 'item' side."""
-    return index.select(SIDE_OF_KIND.alias("side"), F.col("idx").alias("row_idx"))
+    return index.select(side_of_kind().alias("side"), F.col("idx").alias("row_idx"))
 
 
 def side_sizes(index: DataFrame) -> DataFrame:
@@ -184,3 +188,48 @@ def feature_correlation(matrices: DataFrame, vocabulary: DataFrame, index: DataF
         F.col("j").cast("int").alias("j"),
         F.when(F.col("constant"), F.lit(None).cast("double")).otherwise(cov / F.sqrt(spread)).alias("corr"),
     )
+
+
+# Reference SQL: diagnostics over the dense matrices (unlisted cells are 0).
+FEATURE_DENSITY_SQL = f"""WITH {FEATURE_CTES},
+r AS (SELECT side, count(*) AS rows FROM side_rows GROUP BY side),
+c AS (SELECT side, CAST(count(*) AS INTEGER) AS cols FROM vocab GROUP BY side),
+n AS (SELECT side, count(*) AS nonzeros FROM matrices GROUP BY side)
+SELECT r.side, r.rows, c.cols, coalesce(n.nonzeros, 0) AS nonzeros,
+       CAST(coalesce(n.nonzeros, 0) AS DOUBLE) / (r.rows * c.cols) AS density
+FROM r JOIN c ON r.side = c.side LEFT JOIN n ON n.side = r.side"""
+
+FEATURE_PREVIEW_SQL = f"""WITH {FEATURE_CTES},
+first_rows AS MATERIALIZED (SELECT side, row_idx FROM side_rows WHERE row_idx < 5)
+SELECT s.side, s.row_idx, v.feature_idx, v.feature, coalesce(m.value, CAST(0 AS FLOAT)) AS value
+FROM first_rows s JOIN vocab v ON v.side = s.side
+LEFT JOIN matrices m ON m.side = s.side AND m.row_idx = s.row_idx AND m.feature_idx = v.feature_idx"""
+
+DISTINCT_FEATURE_ROWS_SQL = f"""WITH {FEATURE_CTES},
+sig AS (SELECT side, row_idx, string_agg(CAST(feature_idx AS VARCHAR) || ':' || CAST(value AS VARCHAR), ',' ORDER BY feature_idx) AS s
+        FROM matrices GROUP BY side, row_idx)
+SELECT r.side, count(DISTINCT coalesce(sig.s, '')) AS distinct
+FROM side_rows r LEFT JOIN sig ON sig.side = r.side AND sig.row_idx = r.row_idx GROUP BY r.side"""
+
+DENSE_CTES = f"""{FEATURE_CTES},
+dense AS (
+  SELECT s.side, s.row_idx, v.feature_idx, v.feature, coalesce(CAST(m.value AS DOUBLE), 0.0) AS x
+  FROM side_rows s JOIN vocab v ON v.side = s.side AND v.feature_idx < 10
+  LEFT JOIN matrices m ON m.side = s.side AND m.row_idx = s.row_idx AND m.feature_idx = v.feature_idx)"""
+
+FEATURE_COLUMN_STATS_SQL = f"""WITH {DENSE_CTES}
+SELECT side, feature_idx, feature, avg(x) AS mean, stddev_pop(x) AS std, min(x) AS min, max(x) AS max
+FROM dense WHERE (side = 'user' AND feature_idx < 3) OR (side = 'item' AND feature_idx < 2)
+GROUP BY side, feature_idx, feature"""
+
+FEATURE_COLUMN_SUMS_SQL = f"""WITH {FEATURE_CTES},
+sums AS (SELECT side, feature_idx, sum(CAST(value AS DOUBLE)) AS total FROM matrices GROUP BY side, feature_idx)
+SELECT v.side, v.feature_idx, v.feature, coalesce(s.total, 0.0) AS total
+FROM vocab v LEFT JOIN sums s ON s.side = v.side AND s.feature_idx = v.feature_idx
+WHERE (v.side = 'user' AND v.feature_idx >= 3) OR (v.side = 'item' AND v.feature_idx >= 2)"""
+
+FEATURE_CORRELATION_SQL = f"""WITH {DENSE_CTES}
+SELECT a.side, a.feature_idx AS i, b.feature_idx AS j,
+       CASE WHEN stddev_pop(a.x) = 0 OR stddev_pop(b.x) = 0 THEN NULL ELSE corr(a.x, b.x) END AS corr
+FROM dense a JOIN dense b ON a.side = b.side AND a.row_idx = b.row_idx
+GROUP BY a.side, a.feature_idx, b.feature_idx"""

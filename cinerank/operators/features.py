@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from cinerank.functions import parse
 from cinerank.operators import stats, transforms
-from cinerank.operators.indexing import index_of
+from cinerank.operators.indexing import INDEX_ONLY_CTES, index_of
+from cinerank.operators.transforms import TRANSFORM_CTES
 from cinerank.operators.ordering import collect_bounded
 
 VOCABULARY_SCHEMA = T.StructType(
@@ -233,3 +234,65 @@ def feature_matrices(
         .where((F.col("value") != 0) & F.col("feature_idx").isNotNull())
         .select("side", "row_idx", F.col("feature_idx").cast("int").alias("feature_idx"), "value")
     )
+
+
+# Reference SQL: feature tables, vocabulary and matrices.
+FEATURE_CTES = f"""{TRANSFORM_CTES}, {INDEX_ONLY_CTES},
+user_features AS (
+  SELECT * FROM (
+    SELECT user_id, feature, value FROM bin_one_hot
+    UNION ALL SELECT user_id, feature, value FROM genre_z
+    UNION ALL SELECT user_id, feature, value FROM top_genre_one_hot
+    UNION ALL SELECT user_id, 'user_bias', CAST(1.0 AS DOUBLE) FROM user_stats) WHERE value <> 0),
+item_numeric AS (
+  SELECT c.movie_id, z.avg_rating_z AS avg_rating, p.log_num_ratings AS num_ratings, CAST(p.popular AS DOUBLE) AS popular
+  FROM current_movies c LEFT JOIN movie_z z ON z.movie_id = c.movie_id LEFT JOIN popular p ON p.movie_id = c.movie_id),
+item_features AS (
+  SELECT * FROM (
+    SELECT movie_id, 'avg_rating' AS feature, avg_rating AS value FROM item_numeric
+    UNION ALL SELECT movie_id, 'num_ratings', num_ratings FROM item_numeric
+    UNION ALL SELECT movie_id, 'popular', popular FROM item_numeric) WHERE value IS NULL OR value <> 0
+  UNION ALL SELECT movie_id, feature, value FROM genre_multi_hot
+  UNION ALL SELECT movie_id, 'year_bin_' || era, CAST(1.0 AS DOUBLE)
+    FROM (SELECT movie_id, {parse.ERA_SQL} AS era FROM current_movies) WHERE era IS NOT NULL
+  UNION ALL SELECT movie_id, 'item_bias', CAST(1.0 AS DOUBLE) FROM current_movies),
+user_vocab AS (
+  SELECT DISTINCT 'bin_' || b.column_name || '_' || CAST(b.bin AS VARCHAR) AS feature,
+         CASE b.column_name WHEN 'num_ratings' THEN 0 WHEN 'mean_rating' THEN 1 WHEN 'rating_var' THEN 2 ELSE 3 END AS grp,
+         0 AS last, coalesce(l.genre, '') AS label, b.bin AS sub
+  FROM quantile_bins b LEFT JOIN (SELECT DISTINCT genre, feature FROM user_genre_counts) l ON l.feature = b.column_name
+  UNION ALL SELECT 'avg_rating_' || replace(genre, ' ', '_'), 4, 0, genre, 0 FROM labels
+  UNION ALL SELECT DISTINCT 'top_genre_' || CAST(slot AS VARCHAR) || '_' || genre, 4 + slot, 0, genre, 0 FROM user_top_genres
+  UNION ALL SELECT 'top_genre_' || CAST(s AS VARCHAR) || '_unknown', 4 + s, 1, '', 0 FROM (SELECT unnest([1, 2, 3]) AS s)
+  UNION ALL SELECT 'user_bias', 8, 0, '', 0),
+item_vocab AS (
+  SELECT 'avg_rating' AS feature, 0 AS grp, '' AS label, 0 AS sub
+  UNION ALL SELECT 'num_ratings', 1, '', 0
+  UNION ALL SELECT 'popular', 2, '', 0
+  UNION ALL SELECT 'genre_' || genre, 3, genre, 0 FROM movie_support
+  UNION ALL SELECT 'year_bin_<1980', 4, '', 0 UNION ALL SELECT 'year_bin_1980-1989', 4, '', 1
+  UNION ALL SELECT 'year_bin_1990-1999', 4, '', 2 UNION ALL SELECT 'year_bin_2000-2009', 4, '', 3
+  UNION ALL SELECT 'year_bin_2010-2019', 4, '', 4 UNION ALL SELECT 'year_bin_>=2020', 4, '', 5
+  UNION ALL SELECT 'item_bias', 5, '', 0),
+vocab AS (
+  SELECT 'user' AS side, feature, CAST(row_number() OVER (ORDER BY grp, last, label, sub) - 1 AS INTEGER) AS feature_idx FROM user_vocab
+  UNION ALL
+  SELECT 'item' AS side, feature, CAST(row_number() OVER (ORDER BY grp, label, sub) - 1 AS INTEGER) AS feature_idx FROM item_vocab),
+matrices AS (
+  SELECT * FROM (
+    SELECT 'user' AS side, ui.idx AS row_idx, v.feature_idx, CAST(f.value AS FLOAT) AS value
+    FROM user_features f JOIN user_index ui ON f.user_id = ui.id JOIN vocab v ON v.side = 'user' AND v.feature = f.feature
+    UNION ALL
+    SELECT 'item', mi.idx, v.feature_idx, CAST(coalesce(f.value, 0.0) AS FLOAT)
+    FROM item_features f JOIN movie_index mi ON f.movie_id = mi.id JOIN vocab v ON v.side = 'item' AND v.feature = f.feature
+    WHERE f.feature NOT IN ('avg_rating', 'num_ratings')
+    UNION ALL
+    SELECT 'item', mi.idx, v.feature_idx, CAST(s.value AS FLOAT)
+    FROM minmax_scale s JOIN movie_index mi ON s.movie_id = mi.id JOIN vocab v ON v.side = 'item' AND v.feature = s.feature)
+  WHERE value <> 0),
+side_rows AS (SELECT 'user' AS side, idx AS row_idx FROM user_index UNION ALL SELECT 'item', idx FROM movie_index)"""
+
+USER_FEATURES_SQL = f"WITH {FEATURE_CTES} SELECT user_id, feature, value FROM user_features"
+ITEM_FEATURES_SQL = f"WITH {FEATURE_CTES} SELECT movie_id, feature, value FROM item_features"
+FEATURE_VOCABULARY_SQL = f"WITH {FEATURE_CTES} SELECT side, feature, feature_idx FROM vocab"
+FEATURE_MATRICES_SQL = f"WITH {FEATURE_CTES} SELECT side, row_idx, feature_idx, value FROM matrices"

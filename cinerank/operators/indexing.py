@@ -86,9 +86,10 @@ def first_valid_rows(ratings: DataFrame, n: int = 1_000_000) -> DataFrame:
 
 
 # Reference SQL: first-seen numbering, interaction cells and the first accepted lines.
-INDEX_CTES = f"""{RATINGS_CTES},
+INDEX_ONLY_CTES = """
 user_index AS (SELECT user_id AS id, row_number() OVER (ORDER BY min(line_no)) - 1 AS idx FROM ratings GROUP BY user_id),
 movie_index AS (SELECT movie_id AS id, row_number() OVER (ORDER BY min(line_no)) - 1 AS idx FROM ratings GROUP BY movie_id)"""
+INDEX_CTES = f"{RATINGS_CTES}, {INDEX_ONLY_CTES}"
 
 ID_INDEX_SQL = f"""WITH {INDEX_CTES}
 SELECT 'user' AS kind, id, idx FROM user_index UNION ALL SELECT 'movie' AS kind, id, idx FROM movie_index"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinerank.operators.diagnostics import SIDE_OF_KIND
+from cinerank.operators.diagnostics import side_of_kind
 from cinerank.operators.ordering import collect_bounded
 from cinerank.operators.stats import VOCABULARY_LIMIT
 
@@ -62,7 +62,7 @@ def representations(matrices: DataFrame, vocabulary: DataFrame, model: DataFrame
         F.aggregate("terms", F.lit(0.0), lambda acc, t: acc + t["b"]).alias("bias"),
         F.aggregate("terms", zero, lambda acc, t: F.zip_with(acc, t["e"], lambda a, b: a + b)).alias("embedding"),
     )
-    ids = index.select(SIDE_OF_KIND.alias("side"), "id", F.col("idx").alias("row_idx"))
+    ids = index.select(side_of_kind().alias("side"), "id", F.col("idx").alias("row_idx"))
     return ids.join(summed, ["side", "row_idx"], "left").select(
         "side",
         "id",

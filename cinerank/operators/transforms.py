@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cinerank.functions import parse
 from cinerank.operators.ordering import collect_bounded, select_ranks
-from cinerank.operators.stats import VOCABULARY_LIMIT, labels_literal
+from cinerank.operators.stats import STATS_CTES, VOCABULARY_LIMIT, labels_literal
+from cinerank.sources.catalog import CATALOG_CTES
 
 QUINTILES = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 VALUE_DECIMALS = 9
@@ -288,3 +289,77 @@ def minmax_scale(indexed_items: DataFrame) -> DataFrame:
         value = F.lit(0.0) if lo is None or hi == lo else (F.col(c) - F.lit(lo)) / F.lit(hi - lo)
         cells.append(F.struct(F.lit(c).alias("feature"), value.cast("double").alias("value")))
     return indexed_items.select("movie_id", F.inline(F.array(*cells)))
+
+
+# Reference SQL for the fitted transforms, on top of the statistics CTEs.
+TRANSFORM_CTES = f"""{STATS_CTES},
+binned AS (
+  SELECT user_id, 'num_ratings' AS column_name, round(ln(1 + num_ratings), 9) AS value FROM user_stats
+  UNION ALL SELECT user_id, 'mean_rating', round(mean_rating, 9) FROM user_stats
+  UNION ALL SELECT user_id, 'rating_var', round(rating_var, 9) FROM user_stats
+  UNION ALL SELECT user_id, feature, round(CAST(count AS DOUBLE), 9) FROM user_genre_counts),
+edges AS (
+  SELECT column_name,
+         list_distinct(list_transform(quantile_cont(value, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]), lambda e: round(e, 10))) AS e
+  FROM binned GROUP BY column_name),
+quantile_bins AS (
+  SELECT b.user_id, b.column_name, CAST(greatest(0, len(list_filter(e.e, lambda x: x < b.value)) - 1) AS INTEGER) AS bin
+  FROM binned b JOIN edges e ON b.column_name = e.column_name WHERE len(e.e) > 1),
+bin_one_hot AS (
+  SELECT user_id, 'bin_' || column_name || '_' || CAST(bin AS VARCHAR) AS feature, CAST(1.0 AS DOUBLE) AS value FROM quantile_bins),
+genre_z AS (
+  SELECT user_id, feature, CASE WHEN s = 0 THEN CAST(0.0 AS DOUBLE) ELSE (avg_rating - m) / s END AS value
+  FROM (SELECT *, avg(avg_rating) OVER (PARTITION BY feature) AS m, stddev_pop(avg_rating) OVER (PARTITION BY feature) AS s
+        FROM user_genre_means)),
+top_ranked AS (
+  SELECT u.user_id, g.genre,
+         row_number() OVER (PARTITION BY u.user_id ORDER BY coalesce(s.count, 0) DESC, g.genre) AS slot
+  FROM (SELECT DISTINCT user_id FROM ugs) u CROSS JOIN user_support g
+  LEFT JOIN ugs s ON s.user_id = u.user_id AND s.genre = g.genre),
+user_top_genres AS (SELECT user_id, CAST(slot AS INTEGER) AS slot, genre FROM top_ranked WHERE slot <= 3),
+top_genre_one_hot AS (
+  SELECT u.user_id, 'top_genre_' || CAST(k.slot AS VARCHAR) || '_' || coalesce(t.genre, 'unknown') AS feature,
+         CAST(1.0 AS DOUBLE) AS value
+  FROM (SELECT DISTINCT user_id FROM ugs) u CROSS JOIN (SELECT unnest([1, 2, 3]) AS slot) k
+  LEFT JOIN user_top_genres t ON t.user_id = u.user_id AND t.slot = k.slot),
+genre_multi_hot AS (
+  SELECT DISTINCT c.movie_id, 'genre_' || g.genre AS feature, CAST(1.0 AS DOUBLE) AS value
+  FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM current_movies) c
+  JOIN movie_support g ON c.genre = g.genre),
+movie_z AS (
+  SELECT movie_id, CASE WHEN s = 0 THEN CAST(0.0 AS DOUBLE) ELSE (avg_rating - m) / s END AS avg_rating_z
+  FROM (SELECT *, avg(avg_rating) OVER () AS m, stddev_pop(avg_rating) OVER () AS s FROM movie_stats)),
+popular AS (
+  SELECT movie_id, ln(1 + num_ratings) AS log_num_ratings,
+         CASE WHEN ln(1 + num_ratings) >= (SELECT quantile_cont(ln(1 + num_ratings), 0.9) FROM movie_stats) THEN 1 ELSE 0 END AS popular
+  FROM movie_stats),
+indexed_raw AS (
+  SELECT i.movie_id,
+         CASE WHEN c.movie_id IS NOT NULL THEN z.avg_rating_z ELSE 0.0 END AS avg_rating,
+         CASE WHEN c.movie_id IS NOT NULL THEN p.log_num_ratings ELSE 0.0 END AS num_ratings
+  FROM (SELECT DISTINCT movie_id FROM ratings) i
+  LEFT JOIN current_movies c ON c.movie_id = i.movie_id
+  LEFT JOIN movie_z z ON z.movie_id = i.movie_id
+  LEFT JOIN popular p ON p.movie_id = i.movie_id),
+minmax_scale AS (
+  SELECT movie_id, 'avg_rating' AS feature,
+         CASE WHEN max(avg_rating) OVER () = min(avg_rating) OVER () THEN CAST(0.0 AS DOUBLE)
+              ELSE (avg_rating - min(avg_rating) OVER ()) / (max(avg_rating) OVER () - min(avg_rating) OVER ()) END AS value
+  FROM indexed_raw
+  UNION ALL
+  SELECT movie_id, 'num_ratings' AS feature,
+         CASE WHEN max(num_ratings) OVER () = min(num_ratings) OVER () THEN CAST(0.0 AS DOUBLE)
+              ELSE (num_ratings - min(num_ratings) OVER ()) / (max(num_ratings) OVER () - min(num_ratings) OVER ()) END AS value
+  FROM indexed_raw)"""
+
+QUANTILE_BINS_SQL = f"WITH {TRANSFORM_CTES} SELECT user_id, column_name, bin FROM quantile_bins"
+BIN_ONE_HOT_SQL = f"WITH {TRANSFORM_CTES} SELECT user_id, feature, value FROM bin_one_hot"
+USER_GENRE_ZSCORE_SQL = f"WITH {TRANSFORM_CTES} SELECT user_id, feature, value FROM genre_z"
+USER_TOP_GENRES_SQL = f"WITH {TRANSFORM_CTES} SELECT user_id, slot, genre FROM user_top_genres"
+TOP_GENRE_ONE_HOT_SQL = f"WITH {TRANSFORM_CTES} SELECT user_id, feature, value FROM top_genre_one_hot"
+GENRE_MULTI_HOT_SQL = f"WITH {TRANSFORM_CTES} SELECT movie_id, feature, value FROM genre_multi_hot"
+MOVIE_RATING_ZSCORE_SQL = f"WITH {TRANSFORM_CTES} SELECT movie_id, avg_rating_z FROM movie_z"
+POPULAR_MOVIES_SQL = f"WITH {TRANSFORM_CTES} SELECT movie_id, log_num_ratings, popular FROM popular"
+MINMAX_SCALE_SQL = f"WITH {TRANSFORM_CTES} SELECT movie_id, feature, value FROM minmax_scale"
+MOVIE_AGES_SQL = f"WITH {CATALOG_CTES} SELECT movie_id, year, CAST(2025 - year AS INTEGER) AS movie_age FROM current_movies"
+MOVIE_ERAS_SQL = f"WITH {CATALOG_CTES} SELECT movie_id, {parse.ERA_SQL} AS era FROM current_movies"

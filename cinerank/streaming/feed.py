@@ -88,19 +88,23 @@ def current_statistics(spark: SparkSession, output_dir: str, key: str) -> DataFr
     return latest.select(key, *[F.col(f"s.{c}").alias(c) for c in cols])
 
 
-MOVIE_AGGREGATES = [F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("num_ratings")]
-USER_AGGREGATES = [
-    F.count(F.lit(1)).alias("num_ratings"),
-    F.avg("rating").alias("mean_rating"),
-    F.coalesce(F.var_samp("rating"), F.lit(0.0)).alias("rating_var"),
-]
+def movie_aggregates() -> list:
+    return [F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("num_ratings")]
+
+
+def user_aggregates() -> list:
+    return [
+        F.count(F.lit(1)).alias("num_ratings"),
+        F.avg("rating").alias("mean_rating"),
+        F.coalesce(F.var_samp("rating"), F.lit(0.0)).alias("rating_var"),
+    ]
 
 
 def stream_movie_stats(feed: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True):
     """Keeps per-movie rating count and mean current as the feed streams in."""
-    return _write_changes(_stats_stream(feed, "movie_id", MOVIE_AGGREGATES), output_dir, checkpoint, available_now)
+    return _write_changes(_stats_stream(feed, "movie_id", movie_aggregates()), output_dir, checkpoint, available_now)
 
 
 def stream_user_stats(feed: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True):
     """Keeps per-user rating count, mean and sample variance current as the feed streams in."""
-    return _write_changes(_stats_stream(feed, "user_id", USER_AGGREGATES), output_dir, checkpoint, available_now)
+    return _write_changes(_stats_stream(feed, "user_id", user_aggregates()), output_dir, checkpoint, available_now)
