@@ -51,3 +51,13 @@ def test_training_runs_on_any_partitioning(spark, tiny):
     # are partition-independent; the fitted values are not compared.
     assert pa.shape == pb.shape
     assert abs(pa).max() > 0
+
+
+def test_anti_join_path_when_rated_pairs_exceed_the_bound(spark, tiny):
+    w = Workload(spark, tiny)
+    fitted = training.train_ranker(w.interactions, w.matrices, w.vocabulary, epochs=2, dim=8, max_rated_bytes=0)
+    rows = fitted.collect()
+    assert len(rows) == w.vocabulary.count()
+    assert any(r["bias"] != 0 for r in rows)
+    for r in rows:
+        assert math.isfinite(r["bias"]) and all(math.isfinite(v) for v in r["embedding"])
