@@ -1,4 +1,4 @@
-"""Training, judged by its held-out ranking quality and the shape of the fitted model."""
+"""Training, checked by its held-out ranking quality and the shape of the fitted model."""
 
 from __future__ import annotations
 
