@@ -113,8 +113,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     base, inverse = int(ODD), pow(int(ODD), -1, 2**64)
-    grow = lambda b: np.multiply.accumulate(np.concatenate([[1], np.full(n, b, np.uint64)]).astype(np.uint64))
-    return grow(base), grow(inverse)
+    grown = [np.full(n + 1, b, np.uint64) for b in (base, inverse)]
+    for factors in grown:
+        factors[0] = 1
+    return np.multiply.accumulate(grown[0]), np.multiply.accumulate(grown[1])
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
