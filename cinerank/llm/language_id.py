@@ -187,7 +187,7 @@ def language_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", "score")
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, least: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, least: float = 0.3) -> DataFrame:
     """Drops documents without letters or whose likeliest language has a probability below ``least``.
 
     The model learns from the documents' own language labels; without any label only
