@@ -119,11 +119,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(grown[0]), np.multiply.accumulate(grown[1])
 
 
-def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of data[start:end] for every span, equal for spans that differ only in the case of A-Z."""
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, letters: np.ndarray = _letters) -> np.ndarray:
+    """64-bit hashes of data[start:end] for every span; by default A-Z and a-z hash alike."""
     up, down = _powers(max(BLOCK_BYTES * 2, 1 << int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_letters[data] * up[:len(data)], out=total[1:])
+    np.cumsum(letters[data] * up[:len(data)], out=total[1:])
     return mix((total[end] - total[start]) * down[start])
 
 
