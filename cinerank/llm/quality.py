@@ -99,20 +99,19 @@ def fit_accuracies(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
     """Expectation-maximisation over vote patterns.
 
     Returns for each rule the probability of a good vote on good texts and of a bad vote
-    on bad texts, given that it votes, and the share of good texts. The first guess says
-    that good texts hardly ever break a rule while each rule sees only some of the bad
-    ones; it keeps the weight of a tenth of the corpus, so that the two kinds of text
-    keep their meaning when one fault is much commoner than the others.
+    on bad texts, given that it votes, and the share of good texts. Estimates stay within
+    what is known about such rules: good texts hardly ever break one, and each sees only
+    one fault, so bad texts keep most of them. Without these bounds the commonest fault
+    would define what is bad, and texts with other faults would count as good.
     """
-    first_good, first_bad, first_share = np.full(votes.shape[1], 0.995), np.full(votes.shape[1], 0.15), 0.85
-    on_good, on_bad, good, weight = first_good, first_bad, first_share, 0.1 * counts.sum()
+    on_good, on_bad, good = np.full(votes.shape[1], 0.997), np.full(votes.shape[1], 0.2), 0.8
     for _ in range(rounds):
         p = posterior(votes, on_good, on_bad, good) * counts
         q = counts - p
-        good = (p.sum() + weight * first_share) / (counts.sum() + weight)
-        on_good = np.clip((p @ (votes > 0) + weight * first_good) / (p @ (votes != 0) + weight), 0.9, 0.999)
-        on_bad = (q @ (votes < 0) + weight * first_bad) / (q @ (votes != 0) + weight)
-    return on_good, on_bad, float(good)
+        good = float(np.clip(p.sum() / max(counts.sum(), 1), 0.5, 0.8))
+        on_good = np.clip((p @ (votes > 0) + 1) / (p @ (votes != 0) + 1), 0.995, 0.999)
+        on_bad = np.clip((q @ (votes < 0) + 0.2) / (q @ (votes != 0) + 1), 0.15, 0.4)
+    return on_good, on_bad, good
 
 
 def posterior(votes: np.ndarray, on_good: np.ndarray, on_bad: np.ndarray, good: float) -> np.ndarray:

@@ -58,7 +58,7 @@ def map_text(df: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], field
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts one after another, and the offsets of the texts in them."""
-    values = column.fill_null("").cast(pa.large_string())
+    values = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = values.buffers()
     at = np.frombuffer(offsets, np.int64)[values.offset:values.offset + len(values) + 1] if len(values) else np.zeros(1, np.int64)
     whole = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
