@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.text import document_key
+from cinerank.sources.storage import stored
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Label and phrase; the phrase must stand in the text word for word.
 PHRASES = (
@@ -47,6 +47,11 @@ COVERED = 0.75
 SHIFT = 3
 
 
+def words_of(text: str) -> Column:
+    """The words of a text column in lower case; null for a null text."""
+    return F.array_remove(F.split(F.lower(text), NOT_WORD), "")
+
+
 def _pair(first: Column, second: Column) -> Column:
     return F.xxhash64(first, second)
 
@@ -67,12 +72,11 @@ def licence_spans(docs: DataFrame) -> DataFrame:
     ``first`` is the word where the notice starts, counted from 0, and ``covered`` the share of
     the template's pairs found.
     """
-    words = F.array_remove(F.split(F.lower("text"), NOT_WORD), "")
-    texts = docs.select(document_key(docs).alias("key"), F.xxhash64("text").alias("version"), words.alias("words"))
+    texts = docs.select(document_key(docs).alias("key"), F.xxhash64("text").alias("version"), words_of("text").alias("words"))
     pairs = texts.select("key", "version", F.posexplode(F.transform("words", lambda w, i: _pair(w, F.get("words", i + 1)))).alias("at", "pair"))
-    votes = pairs.join(F.broadcast(template_pairs(docs.sparkSession)), "pair").groupBy(
+    votes = stored(pairs.join(F.broadcast(template_pairs(docs.sparkSession)), "pair").groupBy(
         "key", "version", "template", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.collect_set("place").alias("places"))
+        F.collect_set("place").alias("places")), "licence-votes")
     whole = votes.where(F.col("exact") & (F.size("places") == F.col("pairs"))).select(
         "key", "version", "label", "exact", F.col("diagonal").alias("first"), F.lit(1.0).alias("covered"))
 
@@ -95,7 +99,7 @@ def licence_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.collect_set(label)), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"), F.max("covered").alias("score"))
     counted = docs.select("doc_id", document_key(docs).alias("key"), F.xxhash64("text").alias("version"),
-                          F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+                          F.coalesce(F.size(words_of("text")), F.lit(0)).cast("long").alias("n_words"))
     return counted.join(found, ["key", "version"], "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
