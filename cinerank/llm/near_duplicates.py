@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinerank.llm.components import connected_components
-from cinerank.llm.text import ODD, blocks, by_text, document_key, find_words, flat, fresh_name, hash_spans, list_array, map_text, mix, ragged
+from cinerank.llm.text import ODD, blocks, by_text, document_key, find_words, flat, fresh_name, hash_spans, list_array, map_text, mix, possibly_in, ragged
 from cinerank.sources.storage import stored
 
 SHINGLE = 5
@@ -162,11 +162,11 @@ def _similar(first: pa.Array, second: pa.Array) -> np.ndarray:
 
 def _candidates(texts: DataFrame) -> DataFrame:
     """Pairs (id, hub), hub < id, of texts that share a sketch entry and are close enough in length."""
+    follow = F.concat(F.slice("sketch", 2, SKETCHES - 1), F.slice("sketch", 1, 1))
     entries = texts.where("shingles > 0").select(
-        "id", "shingles", F.posexplode("sketch").alias("entry", "value"),
-        "sketch").select("id", "shingles", "entry", "value", F.get("sketch", (F.col("entry") + 1) % SKETCHES).alias("next"))
+        "id", F.col("shingles").cast("int").alias("shingles"), F.inline(F.arrays_zip(F.col("sketch").alias("value"), follow.alias("next"))))
     pairs = None
-    for keys in (["entry", "value"], ["entry", "value", "next"]):
+    for keys in (["value"], ["value", "next"]):
         hubs = (entries.groupBy(*keys).agg(F.min(F.struct("id", "shingles")).alias("hub"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").drop("n"))
         found = entries.join(hubs, keys).where("id > hub.id").select("id", F.col("hub.id").alias("hub"), "shingles", F.col("hub.shingles").alias("others"))
@@ -185,8 +185,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     firsts = prints.join(copies, ["high", "low"]).where("id = first").dropDuplicates(["id"])
     pairs = stored(_candidates(firsts), "candidates")
 
-    left = pairs.join(texts.select("id", "text"), "id").select("id", "hub", "text")
-    both = left.join(texts.select(F.col("id").alias("hub"), F.col("text").alias("other")), "hub")
+    paired = possibly_in(texts, pairs.select("id").union(pairs.select("hub")))
+    left = pairs.join(paired, "id").select("id", "hub", "text")
+    both = left.join(paired.select(F.col("id").alias("hub"), F.col("text").alias("other")), "hub")
 
     def verify(batches):
         for batch in batches:
@@ -195,8 +196,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     links = both.select("id", "hub", "text", "other").mapInArrow(verify, "id long, hub long")
     merged = connected_components(links.distinct())
-    classes = copies.join(merged, copies["first"] == merged["node"], "left").select(
-        "high", "low", F.coalesce("component", "first").alias("class_id"))
+    classes = stored(copies.join(merged, copies["first"] == merged["node"], "left").select(
+        "high", "low", F.coalesce("component", "first").alias("class_id")), "classes")
     known = prints.select("id", "high", "low").join(classes, ["high", "low"], "left")
     return known.groupBy(F.col("id").alias("doc_id")).agg(F.min(F.coalesce("class_id", "id")).alias("class_id"))
 

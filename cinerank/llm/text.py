@@ -41,6 +41,17 @@ def fresh_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def possibly_in(docs: DataFrame, wanted: DataFrame, key: str = "id", buckets: int = 1 << 20) -> DataFrame:
+    """Rows of ``docs`` whose key may be among those of ``wanted``: all that are, and few others.
+
+    The keys are reduced to at most ``buckets`` hash buckets, so the broadcast table is
+    bounded. It keeps most texts that a following join would drop out of its shuffle.
+    """
+    bucket, own = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"), fresh_name(docs, "bucket")
+    marked = wanted.select(bucket.alias(own)).distinct()
+    return docs.withColumn(own, bucket).join(F.broadcast(marked), own, "left_semi").drop(own)
+
+
 def map_text(df: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], fields: list[T.StructField],
              text: str = "text", keep_text: bool = False) -> DataFrame:
     """Adds the columns ``fields`` that ``compute`` makes from each Arrow batch of the text column."""
