@@ -213,7 +213,7 @@ def repeated_spans(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFra
     texts = docs.select(document_key(docs).alias("key"), F.xxhash64("text").alias("version"), "text")
     pieces = stored(text_pieces(texts), "text-pieces")
     shared = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("least"), F.max("content").alias("most"))
-    shared = shared.where("n > 1").select("anchor", (F.col("least") == F.col("most")).alias("equal"))
+    shared = stored(shared.where("n > 1").select("anchor", (F.col("least") == F.col("most")).alias("equal")), "shared-anchors")
     repeated = stored(pieces.join(shared, "anchor"), "shared-pieces")
     several = repeated.where("not equal")
     copies = several.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.max("strings").alias("strings")).where("n > 1")
