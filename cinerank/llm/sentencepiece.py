@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinerank.llm.text import fresh_name, map_text
+from cinerank.sources.storage import stored
 
 SPACE = "▁"
 TABLE_UNITS = 300_000
@@ -45,6 +46,10 @@ _LETTER = r"[^\W\d_²]"
 UNIT = re.compile(rf"{SPACE}*(?:{_LETTER}+|(?:(?!{_LETTER})[^{SPACE}])+)|{SPACE}+")
 
 
+PART = re.compile(" +[^ ]*")
+MEMORY = 300_000
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Pieces by id with their scores; ``first_byte`` is the id of the piece for byte 0."""
@@ -80,9 +85,16 @@ class Vocabulary:
         return out
 
 
-def units(text: str) -> list[str]:
-    """The units of a text, with the leading space that pieces expect."""
-    return UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else []
+def parts(text: str) -> list[str]:
+    """The text cut before every run of spaces, each part without the first space of its run."""
+    if not text:
+        return []
+    return [p[1:] for p in PART.findall(f" {text}")] if text[0] == " " or "  " in text else text.split(" ")
+
+
+def units(part: str) -> list[str]:
+    """The units of one part, with the space before it."""
+    return UNIT.findall(SPACE + part.replace(" ", SPACE))
 
 
 def merge_unit(unit: str, vocabulary: Vocabulary) -> list[int]:
@@ -120,20 +132,23 @@ def merge_unit(unit: str, vocabulary: Vocabulary) -> list[int]:
 def count_units(docs: DataFrame) -> DataFrame:
     """(unit, n) over all texts; units longer than UNIT_CHARACTERS are left out."""
 
-    def count(batches):
+    def table(seen: Counter[str]) -> pa.RecordBatch:
         counts: Counter[str] = Counter()
+        for part, n in seen.items():
+            for unit in units(part):
+                counts[unit] += n
+        short = {u: n for u, n in counts.items() if len(u) <= UNIT_CHARACTERS}
+        return pa.RecordBatch.from_arrays([pa.array(short.keys(), pa.string()), pa.array(short.values(), pa.int64())], names=["unit", "n"])
 
-        def table() -> pa.RecordBatch:
-            short = {u: n for u, n in counts.items() if len(u) <= UNIT_CHARACTERS}
-            return pa.RecordBatch.from_arrays([pa.array(short.keys(), pa.string()), pa.array(short.values(), pa.int64())], names=["unit", "n"])
-
+    def count(batches):
+        seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column("text"):
-                counts.update(units(text.as_py()))
-            if len(counts) > 1_000_000:
-                yield table()
-                counts.clear()
-        yield table()
+                seen.update(parts(text.as_py()))
+                if len(seen) > 2 * MEMORY:
+                    yield table(seen)
+                    seen.clear()
+        yield table(seen)
 
     return docs.select("text").mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
 
@@ -216,29 +231,42 @@ def _unit_table(shared) -> tuple[dict[str, bytes], Vocabulary]:
     return known, vocabulary
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, name: str = "token_ids", keep_text: bool = False,
-           table_units: int = TABLE_UNITS) -> DataFrame:
-    """Adds the ids of every whole text of ``docs`` as an array column."""
-    table = encode_units(frequent_units(count_units(docs), table_units), vocabulary).toArrow().combine_chunks()
+def _encoder(docs: DataFrame, vocabulary: Vocabulary, table_units: int):
+    """A function from a text to its ids as bytes, for use in tasks."""
+    counts = stored(count_units(docs), "unit-counts")
+    table = encode_units(frequent_units(counts, table_units), vocabulary).toArrow()
     lists = pa.concat_arrays(table["ids"].chunks) if len(table) else pa.array([], pa.list_(pa.int32()))
     names = pa.concat_arrays(table["unit"].chunks) if len(table) else pa.array([], pa.string())
     shared = docs.sparkSession.sparkContext.broadcast(
         (names, np.asarray(lists.offsets), np.asarray(lists.values, np.int32), vocabulary))
+    recent: dict[str, bytes] = {}
 
-    def compute(column: pa.Array) -> list[pa.Array]:
+    def encode_text(text: str | None) -> bytes:
         known, pieces = _unit_table(shared)
-        rare: dict[str, bytes] = {}
+        if len(recent) > MEMORY:
+            recent.clear()
+        out = []
+        for part in parts(text or ""):
+            ids = recent.get(part)
+            if ids is None:
+                ids = recent[part] = b"".join([known.get(u) or np.array(merge_unit(u, pieces), np.int32).tobytes() for u in units(part)])
+            out.append(ids)
+        return b"".join(out)
 
-        def fold(unit: str) -> bytes:
-            if unit not in rare:
-                rare[unit] = np.array(merge_unit(unit, pieces), np.int32).tobytes()
-            return rare[unit]
+    return encode_text
 
-        texts = [b"".join([known.get(u) or fold(u) for u in units(text.as_py())]) for text in column]
-        offsets = np.concatenate([[0], np.cumsum([len(t) // 4 for t in texts])]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), np.int32)))]
 
-    return map_text(docs, compute, [T.StructField(name, T.ArrayType(T.IntegerType()))], keep_text=keep_text)
+def _id_lists(texts: list[bytes]) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum([len(t) // 4 for t in texts])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(texts), np.int32)))
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, name: str = "token_ids", keep_text: bool = False,
+           table_units: int = TABLE_UNITS) -> DataFrame:
+    """Adds the ids of every whole text of ``docs`` as an array column."""
+    encode_text = _encoder(docs, vocabulary, table_units)
+    return map_text(docs, lambda column: [_id_lists([encode_text(t.as_py()) for t in column])],
+                    [T.StructField(name, T.ArrayType(T.IntegerType()))], keep_text=keep_text)
 
 
 def decode_ids(ids: np.ndarray, vocabulary: Vocabulary) -> str:
@@ -254,9 +282,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", n
 
     def run(batches):
         for batch in batches:
-            column = batch.column(ids).fill_null([])
-            at, values = np.asarray(column.offsets), np.asarray(column.values)
-            texts = [decode_ids(values[a:b], shared.value) for a, b in zip(at[:-1], at[1:])]
+            texts = [decode_ids(np.asarray(row.values if row.is_valid else [], int), shared.value) for row in batch.column(ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.mapInArrow(run, schema)
@@ -269,9 +295,19 @@ def default_vocabulary() -> Vocabulary:
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row of ``docs`` with its ids, their number, and whether they decode to the text (null: empty)."""
-    ids, count, decoded, same = (fresh_name(docs, n) for n in ("token_ids", "n_tokens", "decoded", "round_trip"))
-    back = decode(encode(docs, vocabulary, ids, keep_text=True), vocabulary, ids, decoded)
-    return back.withColumns({count: F.size(ids), same: F.col(decoded) == F.coalesce("text", F.lit(""))}).drop(decoded)
+    encode_text, shared = _encoder(docs, vocabulary, TABLE_UNITS), docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        encoded, same = [], []
+        for value in column:
+            text = value.as_py() or ""
+            encoded.append(encode_text(text))
+            same.append(decode_ids(np.frombuffer(encoded[-1], np.int32), shared.value) == text)
+        return [_id_lists(encoded), pa.array([len(e) // 4 for e in encoded], pa.int64()), pa.array(same)]
+
+    names = [fresh_name(docs, n) for n in ("token_ids", "n_tokens", "round_trip")]
+    kinds = [T.ArrayType(T.IntegerType()), T.LongType(), T.BooleanType()]
+    return map_text(docs, compute, [T.StructField(n, k) for n, k in zip(names, kinds)], keep_text=True)
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
