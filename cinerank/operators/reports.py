@@ -1,7 +1,9 @@
 """The exploratory report over the joined ratings.
 
-Each function returns the table behind one chart or printout of the report. Top-k
-tables break ties by the label in code-point order so results are deterministic.
+Each function returns the table behind one chart or printout of the report. All start
+from :func:`rated_movies`, which counts the ratings per movie and value before it joins
+them to the catalogue, so rating lines are shuffled only as partial counts. Top-k tables
+break ties by the label in code-point order so results are deterministic.
 """
 
 from __future__ import annotations
@@ -9,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.functions import parse
 from cinerank.operators.joins import JOINED_COLUMNS, JOINED_CTES
+from cinerank.sources.ratings import RATINGS_CTES
+from cinerank.sources.storage import stored
 
 # Column types of the joined ratings, as reported by the profile.
 JOINED_TYPES = {
@@ -36,83 +41,92 @@ def top_k(df: DataFrame, measure: str, label: str, k: int) -> DataFrame:
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def dataset_profile(joined: DataFrame) -> DataFrame:
+def rated_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Joined ratings as counts: one row per catalogue line and rating value, ``n`` ratings each."""
+    counts = ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    catalogue = movies.select(F.col("line_no").alias("catalog_line_no"), "movie_id", "title", "year", "genres")
+    return counts.join(catalogue, "movie_id")
+
+
+def _mean_rating():
+    return F.sum(F.col("rating") * F.col("n")) / F.sum("n")
+
+
+def dataset_profile(rated: DataFrame) -> DataFrame:
     """One row per joined column: position, type name, row count and non-null count."""
-    counts = joined.agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"nn_{c}") for c in JOINED_COLUMNS]
-    )
-    parts = []
-    for i, c in enumerate(JOINED_COLUMNS, start=1):
-        parts += [F.lit(c), F.lit(i), F.lit(JOINED_TYPES[c]), F.col("rows"), F.col(f"nn_{c}")]
-    return counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        parts[j].alias("column_name"),
-                        parts[j + 1].alias("position"),
-                        parts[j + 2].alias("data_type"),
-                        parts[j + 3].alias("rows"),
-                        parts[j + 4].alias("non_null"),
-                    )
-                    for j in range(0, len(parts), 5)
-                ]
-            )
-        )
-    )
+    in_catalogue = {"catalog_line_no", "title", "year", "genres"}
+    total = F.coalesce(F.sum("n"), F.lit(0))
+    counts = rated.agg(total.alias("rows"), *[
+        (F.coalesce(F.sum(F.when(F.col(c).isNotNull(), F.col("n"))), F.lit(0)) if c in in_catalogue else total).alias(f"nn_{c}")
+        for c in JOINED_COLUMNS])
+    rows = [F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"), F.lit(JOINED_TYPES[c]).alias("data_type"),
+                     F.col("rows"), F.col(f"nn_{c}").alias("non_null")) for i, c in enumerate(JOINED_COLUMNS, start=1)]
+    return counts.select(F.inline(F.array(*rows)))
 
 
-def rating_distribution(joined: DataFrame) -> DataFrame:
+def rating_distribution(rated: DataFrame) -> DataFrame:
     """Joined rows per rating value (values compared as doubles)."""
-    return joined.groupBy("rating").agg(F.count(F.lit(1)).alias("count"))
+    return rated.groupBy("rating").agg(F.sum("n").alias("count"))
 
 
-def top_titles(joined: DataFrame, k: int = 10) -> DataFrame:
+def top_titles(rated: DataFrame, k: int = 10) -> DataFrame:
     """The k cleaned titles with the most joined ratings; movies sharing a title merge."""
-    counts = joined.groupBy("title").agg(F.count(F.lit(1)).alias("count"))
+    counts = rated.groupBy("title").agg(F.sum("n").alias("count"))
     return top_k(counts, "count", "title", k).select("position", "title", "count")
 
 
-def genre_counts(genres: DataFrame) -> DataFrame:
-    """Rows and mean rating per genre label of the exploded ratings."""
-    return genres.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("rating").alias("avg_rating")
-    )
+def genre_counts(rated: DataFrame) -> DataFrame:
+    """Joined rows and mean rating per genre label; an empty genres string gives the label ''."""
+    genres = rated.select("rating", "n", F.explode(parse.split_labels(F.col("genres"))).alias("genre"))
+    return genres.groupBy("genre").agg(F.sum("n").alias("count"), _mean_rating().alias("avg_rating"))
 
 
-def top_genres(genres: DataFrame, k: int = 10) -> DataFrame:
-    """The k genre labels with the most exploded rows."""
-    return top_k(genre_counts(genres), "count", "genre", k).select("position", "genre", "count")
+def top_genres(rated: DataFrame, k: int = 10) -> DataFrame:
+    """The k genre labels with the most joined ratings."""
+    return top_k(genre_counts(rated), "count", "genre", k).select("position", "genre", "count")
 
 
-def top_genre_ratings(genres: DataFrame, k: int = 10) -> DataFrame:
+def top_genre_ratings(rated: DataFrame, k: int = 10) -> DataFrame:
     """Mean rating of the k most-rated genre labels, highest mean first (ties by label)."""
-    top = top_k(genre_counts(genres), "count", "genre", k).drop("position")
+    top = top_k(genre_counts(rated), "count", "genre", k).drop("position")
     order = [F.col("avg_rating").desc(), F.col("genre").asc()]
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "position", "genre", "avg_rating", "count"
     )
 
 
-def rating_by_year(joined: DataFrame) -> DataFrame:
+def rating_by_year(rated: DataFrame) -> DataFrame:
     """Mean rating and row count per release year; rows without a year are left out."""
-    return (
-        joined.where(F.col("year").isNotNull())
-        .groupBy("year")
-        .agg(F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("count"))
-    )
+    dated = rated.where(F.col("year").isNotNull())
+    return dated.groupBy("year").agg(_mean_rating().alias("avg_rating"), F.sum("n").alias("count"))
+
 
+def duplicate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Joined rows beyond the first of each (user, movie) pair, and the number of pairs.
 
-def duplicate_ratings(joined: DataFrame) -> DataFrame:
-    """Joined rows beyond the first of each (user, movie) pair, and the number of pairs."""
-    pairs = joined.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.agg(
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicates"),
-        F.count(F.lit(1)).alias("pairs"),
+    Ratings are counted per pair and then per movie; only movies meet the catalogue,
+    where a movie on several lines multiplies its ratings.
+    """
+    pairs = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+    per_movie = pairs.groupBy("movie_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("pairs"))
+    lines = movies.groupBy("movie_id").agg(F.count(F.lit(1)).alias("lines"))
+    return per_movie.join(lines, "movie_id").agg(
+        F.coalesce(F.sum(F.col("n") * F.col("lines") - F.col("pairs")), F.lit(0)).cast("bigint").alias("duplicates"),
+        F.coalesce(F.sum("pairs"), F.lit(0)).alias("pairs"),
     )
 
 
-def eda_report(joined: DataFrame, genres: DataFrame, k: int = 10) -> DataFrame:
+def rating_time_profile(lines: DataFrame) -> DataFrame:
+    """Rating lines per UTC day of their event time; lines without one share the null day.
+
+    ``lines`` are accepted rating lines with ``rated_at`` as text.
+    """
+    seconds = F.unix_seconds(parse.event_time(F.col("rated_at")))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    return lines.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("ratings"))
+
+
+def eda_report(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """All report sections in long form: section, label, value and rank (null where unranked)."""
     def section(df: DataFrame, name: str, label, value, rank=None) -> DataFrame:
         return df.select(
@@ -122,13 +136,14 @@ def eda_report(joined: DataFrame, genres: DataFrame, k: int = 10) -> DataFrame:
             (rank if rank is not None else F.lit(None)).cast("int").alias("rank"),
         )
 
+    rated = stored(rated_movies(ratings, movies), "rated-movies")
     parts = [
-        section(dataset_profile(joined), "dataset_profile", F.col("column_name"), F.col("non_null"), F.col("position")),
-        section(rating_distribution(joined), "rating_distribution", F.col("rating"), F.col("count")),
-        section(top_titles(joined, k), "top_titles", F.col("title"), F.col("count"), F.col("position")),
-        section(top_genre_ratings(genres, k), "top_genre_ratings", F.col("genre"), F.col("avg_rating"), F.col("position")),
-        section(rating_by_year(joined), "rating_by_year", F.col("year"), F.col("avg_rating")),
-        section(duplicate_ratings(joined), "duplicate_ratings", F.lit("duplicates"), F.col("duplicates")),
+        section(dataset_profile(rated), "dataset_profile", F.col("column_name"), F.col("non_null"), F.col("position")),
+        section(rating_distribution(rated), "rating_distribution", F.col("rating"), F.col("count")),
+        section(top_titles(rated, k), "top_titles", F.col("title"), F.col("count"), F.col("position")),
+        section(top_genre_ratings(rated, k), "top_genre_ratings", F.col("genre"), F.col("avg_rating"), F.col("position")),
+        section(rating_by_year(rated), "rating_by_year", F.col("year"), F.col("avg_rating")),
+        section(duplicate_ratings(ratings, movies), "duplicate_ratings", F.lit("duplicates"), F.col("duplicates")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -180,3 +195,10 @@ UNION ALL SELECT 'top_titles', title, CAST(count AS DOUBLE), CAST(position AS IN
 UNION ALL SELECT 'top_genre_ratings', genre, avg_rating, CAST(row_number() OVER (ORDER BY avg_rating DESC, genre) AS INTEGER) FROM top_genres
 UNION ALL SELECT 'rating_by_year', CAST(year AS VARCHAR), avg(rating), CAST(NULL AS INTEGER) FROM joined WHERE year IS NOT NULL GROUP BY year
 UNION ALL SELECT 'duplicate_ratings', 'duplicates', CAST(coalesce(sum(n - 1), 0) AS DOUBLE), CAST(NULL AS INTEGER) FROM pairs"""
+
+RATING_TIME_PROFILE_SQL = f"""WITH {RATINGS_CTES},
+timed AS (
+  SELECT CASE WHEN regexp_full_match(rated_at, '-?[0-9]{{1,12}}(\\.0)?')
+              THEN CAST(regexp_replace(rated_at, '\\.0$', '') AS BIGINT) END AS seconds
+  FROM rating_class WHERE reason IS NULL)
+SELECT DATE '1970-01-01' + CAST(floor(seconds / 86400) AS INTEGER) AS day, count(*) AS ratings FROM timed GROUP BY ALL"""

@@ -5,10 +5,11 @@ bias are the feature-weighted sums of its features' parameters:
 
     p_u = sum_f x_uf e_f    b_u = sum_f x_uf b_f    score(u, i) = p_u . q_i + b_u + b_i
 
-Representations are a grouped aggregation over the sparse cells. Ranking needs
-every movie's score for a user, so users stream through Arrow batches
-(``mapInPandas``) against the movie vectors, which are broadcast only after their
-size is checked against ``max_broadcast_bytes``.
+Representations are a grouped aggregation over the sparse cells. Movies are scored in
+blocks of fixed size: users stream past one broadcast block at a time, each block
+leaves a bounded result per user (its best movies, or how many movies score at least
+as high as each rated one), and Spark merges the blocks. So memory does not depend on
+the size of the catalogue.
 """
 
 from __future__ import annotations
@@ -17,16 +18,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cinerank.operators.diagnostics import side_of_kind
 from cinerank.operators.ordering import collect_bounded
 from cinerank.operators.stats import VOCABULARY_LIMIT
+from cinerank.sources.storage import stored
 
 EMBEDDING_DIM = 50
 SCORE_DECIMALS = 6
-# Upper bound on the movie vectors shipped to every task for ranking.
-MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+# Movies scored at a time, and scores held at once by a task.
+BLOCK_ITEMS = 50_000
+SCORES_AT_ONCE = 2_000_000
 
 
 def model_by_index(model: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -72,174 +74,137 @@ def representations(matrices: DataFrame, vocabulary: DataFrame, model: DataFrame
     )
 
 
-class ItemVectors:
-    """Movie ids, vectors and biases held in a broadcast variable after a size check."""
-
-    def __init__(self, reps: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES):
-        items = reps.where(F.col("side") == "item").select("id", "idx", "bias", "embedding")
-        n = items.count()
-        dim = len(items.select("embedding").first()[0]) if n else EMBEDDING_DIM
-        size = n * (dim + 2) * 8
-        if size > max_bytes:
-            raise ValueError(
-                f"{n} movie vectors need {size} bytes, above the broadcast bound of {max_bytes}; raise max_bytes"
-            )
-        pdf = items.toPandas().sort_values("idx")
-        self.n = n
-        self.ids = pdf["id"].to_numpy(dtype=object)
-        self.idx = pdf["idx"].to_numpy(dtype=np.int64)
-        q = np.vstack(pdf["embedding"].to_numpy()) if n else np.zeros((0, dim))
-        self.broadcast = reps.sparkSession.sparkContext.broadcast(
-            {"ids": self.ids, "idx": self.idx, "q": q.astype(np.float64), "b": pdf["bias"].to_numpy(dtype=np.float64)}
-        )
-
-
-def scoring_kernels(decimals: int = SCORE_DECIMALS):
-    """Scoring helpers for Python workers, built as closures so tasks need only NumPy and pandas."""
-
-    def user_scores(batch, items):
-        p = np.vstack(batch["embedding"].to_numpy()).astype(np.float64) if len(batch) else np.zeros((0, items["q"].shape[1]))
-        s = p @ items["q"].T + batch["bias"].to_numpy(dtype=np.float64)[:, None] + items["b"][None, :]
-        return np.round(s, decimals)
-
-    def ranks_of(scores, ordered=None):
-        """rank = number of items scoring at least as high, minus the item itself (ties count against it)."""
-        ordered = np.sort(scores) if ordered is None else ordered
-        return ordered.shape[0] - np.searchsorted(ordered, scores, side="left") - 1
-
-    return user_scores, ranks_of
-
-
-RANK_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("movie_id", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("rank", T.LongType()),
-    ]
-)
-
-
-def rank_items(reps: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, rows_per_chunk: int = 1_000_000) -> DataFrame:
-    """Score and rank every indexed movie for every indexed user: (user_id, movie_id, score, rank)."""
-    items = ItemVectors(reps, max_bytes)
-    bc = items.broadcast
-    user_scores, ranks_of = scoring_kernels()
-
-    def rank_batches(batches):
-        it = bc.value
-        step = max(1, rows_per_chunk // max(1, len(it["ids"])))
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                part = batch.iloc[start:start + step]
-                scores = user_scores(part, it)
-                ranks = np.vstack([ranks_of(row) for row in scores]) if len(part) else scores.astype(np.int64)
-                m = len(it["ids"])
-                yield pd.DataFrame(
-                    {
-                        "user_id": np.repeat(part["id"].to_numpy(dtype=object), m),
-                        "movie_id": np.tile(it["ids"], len(part)),
-                        "score": scores.reshape(-1),
-                        "rank": ranks.reshape(-1).astype(np.int64),
-                    }
-                )
+def score_blocks(reps: DataFrame, users: DataFrame, kernel, schema: str, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """Runs ``kernel`` on every user for one block of movies after another and unites the results.
+
+    ``kernel(batch, scores, items)`` gets a few users, their rounded scores for the
+    block and the block itself: movie ids and the index of its first movie. Each
+    block's result is written before the next block is sent out.
+    """
+    spark = reps.sparkSession
+    items = reps.where(F.col("side") == "item").select("id", "idx", "bias", "embedding")
+    last = items.agg(F.max("idx")).first()[0]
+    result = None
+    for first in range(0, (-1 if last is None else last) + 1, block_items):
+        block = items.where(F.col("idx").between(first, first + block_items - 1)).toPandas().sort_values("idx")
+        shared = spark.sparkContext.broadcast({
+            "first": first,
+            "ids": block["id"].to_numpy(dtype=object),
+            "vectors": np.vstack(block["embedding"].to_numpy()).astype(np.float64).T,
+            "biases": block["bias"].to_numpy(dtype=np.float64),
+        })
+
+        def run(batches, shared=shared):
+            known = shared.value
+            step = max(1, SCORES_AT_ONCE // len(known["ids"]))
+            for batch in batches:
+                for start in range(0, len(batch), step):
+                    part = batch.iloc[start:start + step]
+                    own = np.vstack(part["embedding"].to_numpy()).astype(np.float64)
+                    scores = own @ known["vectors"] + part["bias"].to_numpy(dtype=np.float64)[:, None] + known["biases"]
+                    yield kernel(part, np.round(scores, SCORE_DECIMALS), known)
+
+        scored = users.mapInPandas(run, schema)
+        if last >= block_items:
+            scored = stored(scored, "scored-block")
+            shared.unpersist()
+        result = scored if result is None else result.unionByName(scored)
+    return spark.createDataFrame([], schema) if result is None else result
+
+
+def rank_items(reps: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """Score and rank every indexed movie for every indexed user: (user_id, movie_id, score, rank).
+
+    rank is the number of other movies that score at least as high.
+    """
+
+    def all_scores(batch, scores, items):
+        return pd.DataFrame({
+            "user_id": np.repeat(batch["id"].to_numpy(dtype=object), scores.shape[1]),
+            "movie_id": np.tile(items["ids"], len(batch)),
+            "score": scores.reshape(-1),
+        })
 
     users = reps.where(F.col("side") == "user").select("id", "bias", "embedding")
-    return users.mapInPandas(rank_batches, RANK_SCHEMA)
+    scored = score_blocks(reps, users, all_scores, "user_id string, movie_id string, score double", block_items)
+    at_least = Window.partitionBy("user_id").orderBy(F.col("score").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return scored.withColumn("rank", F.count(F.lit(1)).over(at_least) - 1)
 
 
 def positives(interactions: DataFrame) -> DataFrame:
     """(user_idx, items): the distinct movies each user has a rating line for."""
-    return interactions.groupBy("user_idx").agg(F.array_distinct(F.collect_list("item_idx")).alias("items"))
+    pairs = interactions.select("user_idx", "item_idx").distinct()
+    return pairs.groupBy("user_idx").agg(F.collect_list("item_idx").alias("items"))
 
 
-RECOMMEND_SCHEMA = T.StructType(
-    [
-        T.StructField("user_id", T.StringType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("movie_id", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-    ]
-)
+def _rated_in_block(rated, items) -> np.ndarray:
+    """Places in the block of those movies of a user that belong to it."""
+    places = np.asarray(rated if rated is not None else [], dtype=np.int64) - items["first"]
+    return places[(places >= 0) & (places < len(items["ids"]))]
 
 
-def recommend_top_k(reps: DataFrame, interactions: DataFrame, k: int = 10, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def recommend_top_k(reps: DataFrame, interactions: DataFrame, k: int = 10, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """The k highest-scoring movies each user has not rated (ties by movie id), numbered from 1."""
-    items = ItemVectors(reps, max_bytes)
-    bc = items.broadcast
-    user_scores, _ = scoring_kernels()
-
-    def top_batches(batches):
-        it = bc.value
-        pos_of_idx = {int(v): i for i, v in enumerate(it["idx"])}
-        order_ids = it["ids"]
-        for batch in batches:
-            scores = user_scores(batch, it)
-            out_u, out_p, out_m, out_s = [], [], [], []
-            for row, uid, seen in zip(scores, batch["id"], batch["items"]):
-                row = row.copy()
-                if seen is not None and len(seen):
-                    row[[pos_of_idx[int(s)] for s in seen if int(s) in pos_of_idx]] = -np.inf
-                avail = np.isfinite(row)
-                cnt = int(avail.sum())
-                if cnt == 0:
-                    continue
-                take = min(k, cnt)
-                kth = np.partition(row[avail], cnt - take)[cnt - take]
-                cand = np.nonzero(avail & (row >= kth))[0]
-                chosen = sorted(cand, key=lambda j: (-row[j], order_ids[j]))[:take]
-                out_u += [uid] * take
-                out_p += list(range(1, take + 1))
-                out_m += [order_ids[j] for j in chosen]
-                out_s += [float(row[j]) for j in chosen]
-            yield pd.DataFrame({"user_id": out_u, "position": np.array(out_p, dtype=np.int32), "movie_id": out_m, "score": out_s})
+
+    def best_of_block(batch, scores, items):
+        users, movies, best = [], [], []
+        for row, user, rated in zip(scores, batch["id"], batch["items"]):
+            open_ = np.ones(len(row), bool)
+            open_[_rated_in_block(rated, items)] = False
+            left = int(open_.sum())
+            take = min(k, left)
+            if not take:
+                continue
+            least = np.partition(row[open_], left - take)[left - take]
+            chosen = sorted(np.flatnonzero(open_ & (row >= least)), key=lambda j: (-row[j], items["ids"][j]))[:take]
+            users += [user] * take
+            movies += [items["ids"][j] for j in chosen]
+            best += [float(row[j]) for j in chosen]
+        return pd.DataFrame({"user_id": users, "movie_id": movies, "score": np.array(best, dtype=np.float64)})
 
     users = reps.where(F.col("side") == "user").select("id", F.col("idx").alias("user_idx"), "bias", "embedding")
-    with_seen = users.join(positives(interactions), "user_idx", "left")
-    return with_seen.mapInPandas(top_batches, RECOMMEND_SCHEMA)
-
-
-USER_METRIC_SCHEMA = T.StructType(
-    [
-        T.StructField("user_idx", T.LongType()),
-        T.StructField("positives", T.LongType()),
-        T.StructField("precision", T.DoubleType()),
-        T.StructField("auc", T.DoubleType()),
-    ]
-)
-
-
-def user_metrics(reps: DataFrame, interactions: DataFrame, k: int = 5, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Per user with positives: precision@k (always divided by k) and ROC AUC (null when N = 0)."""
-    items = ItemVectors(reps, max_bytes)
-    bc = items.broadcast
-    user_scores, ranks_of = scoring_kernels()
-
-    def metric_batches(batches):
-        it = bc.value
-        pos_of_idx = {int(v): i for i, v in enumerate(it["idx"])}
-        n_items = len(it["ids"])
-        for batch in batches:
-            scores = user_scores(batch, it)
-            out = []
-            for row, uidx, seen in zip(scores, batch["user_idx"], batch["items"]):
-                cols = sorted({pos_of_idx[int(s)] for s in seen if int(s) in pos_of_idx})
-                p = len(cols)
-                if p == 0:
-                    continue
-                ranks = ranks_of(row[cols], np.sort(row))
-                precision = float((ranks < k).sum()) / k
-                neg = n_items - p
-                auc = None
-                if neg > 0:
-                    auc = 1.0 - (float(ranks.sum()) - p * (p - 1) / 2.0) / (p * neg)
-                    auc = min(1.0, max(0.0, auc))
-                out.append((int(uidx), p, precision, auc))
-            yield pd.DataFrame(out, columns=["user_idx", "positives", "precision", "auc"])
+    with_rated = users.join(positives(interactions), "user_idx", "left")
+    best = score_blocks(reps, with_rated, best_of_block, "user_id string, movie_id string, score double", block_items)
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id"))
+    numbered = best.withColumn("position", F.row_number().over(order).cast("int")).where(F.col("position") <= k)
+    return numbered.select("user_id", "position", "movie_id", "score")
+
+
+def user_metrics(reps: DataFrame, interactions: DataFrame, k: int = 5, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """Per user with positives: precision@k (always divided by k) and ROC AUC (null when N = 0).
+
+    A first pass scores the rated movies, a second counts for each of them the movies
+    that score at least as high.
+    """
+
+    def scores_of_rated(batch, scores, items):
+        own = [row[_rated_in_block(rated, items)] for row, rated in zip(scores, batch["items"])]
+        return pd.DataFrame({"user_idx": batch["user_idx"].to_numpy(), "rated": own})
+
+    def counts_at_least(batch, scores, items):
+        ordered = np.sort(scores, axis=1)
+        counts = [len(row) - np.searchsorted(row, np.asarray(rated), side="left") for row, rated in zip(ordered, batch["rated"])]
+        return pd.DataFrame({"user_idx": batch["user_idx"].to_numpy(), "counts": counts})
 
     users = reps.where(F.col("side") == "user").select(F.col("idx").alias("user_idx"), "bias", "embedding")
-    with_pos = users.join(positives(interactions), "user_idx")
-    return with_pos.mapInPandas(metric_batches, USER_METRIC_SCHEMA)
+    movies = reps.where(F.col("side") == "item").count()
+    first = score_blocks(reps, users.join(positives(interactions), "user_idx"), scores_of_rated, "user_idx long, rated array<double>", block_items)
+    rated = first.groupBy("user_idx").agg(F.flatten(F.collect_list("rated")).alias("rated")).where(F.size("rated") > 0)
+    second = score_blocks(reps, users.join(rated, "user_idx"), counts_at_least, "user_idx long, counts array<long>", block_items)
+
+    zero = F.transform(F.get("blocks", F.lit(0)), lambda c: F.lit(0).cast("long"))
+    total = F.aggregate("blocks", zero, lambda acc, counts: F.zip_with(acc, counts, lambda a, b: a + b))
+    ranks = second.groupBy("user_idx").agg(F.collect_list("counts").alias("blocks")).select(
+        "user_idx", F.transform(total, lambda c: F.greatest(c - 1, F.lit(0))).alias("ranks"))
+    p = F.size("ranks").cast("long")
+    rank_sum = F.aggregate("ranks", F.lit(0).cast("long"), lambda acc, r: acc + r)
+    area = 1 - (rank_sum - p * (p - 1) / 2) / (p * (movies - p))
+    return ranks.select(
+        "user_idx",
+        p.alias("positives"),
+        (F.size(F.filter("ranks", lambda r: r < k)) / k).alias("precision"),
+        F.when(p < movies, F.greatest(F.lit(0.0), F.least(F.lit(1.0), area))).alias("auc"),
+    )
 
 
 def precision_at_k(per_user: DataFrame) -> DataFrame:
@@ -252,6 +217,18 @@ def auc(per_user: DataFrame) -> DataFrame:
     return per_user.where(F.col("auc").isNotNull()).agg(F.count(F.lit(1)).alias("users"), F.avg("auc").alias("auc"))
 
 
+def top_embedding_features(vocabulary: DataFrame, model: DataFrame, top_n: int = 15) -> DataFrame:
+    """Per side, the top_n vocabulary features by absolute mean of their embedding (sign kept).
+
+    Features without parameters have mean 0. Ties go to the feature name in code-point order.
+    """
+    mean = F.round(F.try_divide(F.aggregate("embedding", F.lit(0.0), lambda a, e: a + e), F.size("embedding")), 9)
+    joined = vocabulary.join(model, ["side", "feature"], "left").select("side", "feature", F.coalesce(mean, F.lit(0.0)).alias("mean_embedding"))
+    order = Window.partitionBy("side").orderBy(F.abs("mean_embedding").desc(), "feature")
+    numbered = joined.withColumn("position", F.row_number().over(order).cast("int")).where(F.col("position") <= top_n)
+    return numbered.select("side", "position", "feature", "mean_embedding")
+
+
 def top_feature_weights(vocabulary: DataFrame, model: DataFrame, top_n: int = 15) -> DataFrame:
     """Per side, the top_n vocabulary features by absolute bias (sign kept), with their mean embedding.
 

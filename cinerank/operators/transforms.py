@@ -253,6 +253,8 @@ def popularity_threshold(movie_stats: DataFrame, q: float = 0.9, approximate: bo
         t = movie_stats.agg(F.percentile_approx(F.log1p("num_ratings"), q, 10000).alias("t")).collect()[0]["t"]
         return F.lit(t)
     n = movie_stats.count()
+    if n == 0:
+        return F.lit(0.0)
     pos = q * (n - 1)
     lo_r, hi_r = math.floor(pos), math.ceil(pos)
     keys = select_ranks(

@@ -44,6 +44,7 @@ ORACLE_SQL: dict[str, str] = {
     "rating_by_year": reports.RATING_BY_YEAR_SQL,
     "duplicate_ratings": reports.DUPLICATE_RATINGS_SQL,
     "eda_report": reports.EDA_REPORT_SQL,
+    "rating_time_profile": reports.RATING_TIME_PROFILE_SQL,
     "user_stats": stats.USER_STATS_SQL,
     "user_genre_stats": stats.USER_GENRE_STATS_SQL,
     "user_genre_counts": stats.USER_GENRE_COUNTS_SQL,

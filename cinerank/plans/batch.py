@@ -7,36 +7,49 @@ a DataFrame; callers store it with ``df.write``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinerank.operators import diagnostics, indexing, joins, reports, scoring, stats, transforms
 from cinerank.plans.workload import Workload
-from cinerank.sources import catalog, quarantine, ratings
+from cinerank.sources import catalog, quarantine, ratings, tables
+from cinerank.sources.storage import add_version, read_latest, shared_path
 
 
 # ------------------------------------------------------------------ loading
+#
+# Loaders write their result as a new version of a table below ``output_dir`` (by default a
+# new folder under the session's shared checkpoint folder) and return it as read back.
 
 
-def load_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every accepted catalogue line, parsed."""
-    return Workload(spark, base_dir).movies
+def _loaded(spark: SparkSession, output_dir: str | None, **results: DataFrame) -> DataFrame:
+    """Writes each result as a table named after it and returns the first."""
+    out = (output_dir or shared_path(spark, "tables")).rstrip("/")
+    return [add_version(df, f"{out}/{name}") for name, df in results.items()][0]
 
 
-def load_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct accepted rating line with its review key."""
-    return Workload(spark, base_dir).ratings
+def load_catalog(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes every accepted catalogue line, parsed, as ``movies`` and the others as ``rejected_movies``."""
+    rows = tables.read_movie_rows(spark, base_dir)
+    return _loaded(spark, output_dir, movies=catalog.load_catalog(rows), rejected_movies=quarantine.rejected_movies(rows))
 
 
-def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The quarantine: rejected catalogue and rating lines with reasons."""
-    w = Workload(spark, base_dir)
-    return quarantine.rejected_rows(w.movie_rows, w.rating_rows)
+def load_ratings(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes every distinct accepted rating line as ``ratings`` and the others as ``rejected_ratings``."""
+    rows = tables.read_rating_rows(spark, base_dir)
+    return _loaded(spark, output_dir, ratings=ratings.load_ratings(rows), rejected_ratings=quarantine.rejected_ratings(rows))
+
 
+def rejected_rows(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the quarantine: rejected catalogue and rating lines with reasons."""
+    found = quarantine.rejected_rows(tables.read_movie_rows(spark, base_dir), tables.read_rating_rows(spark, base_dir))
+    return _loaded(spark, output_dir, quarantine=found)
 
-def load_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """User profiles conformed to the five-column users table."""
-    return Workload(spark, base_dir).users
+
+def load_viewers(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the user profiles, conformed to five columns, as ``users``; without profiles an empty table."""
+    return _loaded(spark, output_dir, users=Workload(spark, base_dir).users)
 
 
 def first_valid_rows(spark: SparkSession, base_dir: str, n: int = 1_000_000) -> DataFrame:
@@ -44,64 +57,85 @@ def first_valid_rows(spark: SparkSession, base_dir: str, n: int = 1_000_000) ->
     return indexing.first_valid_rows(Workload(spark, base_dir).ratings, n)
 
 
-def catalog_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One catalogue row per movie id, the earliest accepted line winning."""
-    return Workload(spark, base_dir).current
+def catalog_current(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes one catalogue row per movie id, the earliest accepted line winning, as ``current_movies``."""
+    return _loaded(spark, output_dir, current_movies=catalog.catalog_current(tables.read_movie_rows(spark, base_dir)))
+
 
+def latest_ratings(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merges the feed into the table ``latest_ratings``: the latest accepted rating of each user for each movie.
 
-def latest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest accepted rating of each user for each movie."""
-    return ratings.latest_ratings(Workload(spark, base_dir).rating_rows)
+    Given the folder of an earlier run, its table is brought up to date. Feeding lines
+    again, or in another order, gives the same table.
+    """
+    new = ratings.latest_ratings(tables.read_rating_rows(spark, base_dir))
+    if output_dir:
+        new = ratings.merge_latest(read_latest(spark, f"{output_dir.rstrip('/')}/latest_ratings", new.schema), new)
+    return _loaded(spark, output_dir, latest_ratings=new)
 
 
 # ------------------------------------------------------------------ report
 
 
+def _rated_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.rated_movies(*_clean_tables(spark, base_dir))
+
+
+def _clean_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean ratings and the accepted catalogue lines, read straight from their inputs."""
+    return (ratings.load_ratings(tables.read_rating_rows(spark, base_dir)),
+            catalog.load_catalog(tables.read_movie_rows(spark, base_dir)))
+
+
 def ratings_with_movies(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workload(spark, base_dir).joined
+    return joins.ratings_with_movies(*_clean_tables(spark, base_dir))
 
 
 def ratings_with_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = Workload(spark, base_dir)
-    return joins.ratings_with_users(w.joined, w.users)
+    return joins.ratings_with_users(joins.ratings_with_movies(*_clean_tables(spark, base_dir)), Workload(spark, base_dir).users)
 
 
 def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.dataset_profile(Workload(spark, base_dir).joined)
+    return reports.dataset_profile(_rated_movies(spark, base_dir))
 
 
 def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.rating_distribution(Workload(spark, base_dir).joined)
+    return reports.rating_distribution(_rated_movies(spark, base_dir))
 
 
 def top_titles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_titles(Workload(spark, base_dir).joined)
+    return reports.top_titles(_rated_movies(spark, base_dir))
 
 
 def rating_genres(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Workload(spark, base_dir).genres
+    return joins.rating_genres(joins.ratings_with_movies(*_clean_tables(spark, base_dir)))
 
 
 def top_genres(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_genres(Workload(spark, base_dir).genres)
+    return reports.top_genres(_rated_movies(spark, base_dir))
 
 
 def top_genre_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_genre_ratings(Workload(spark, base_dir).genres)
+    return reports.top_genre_ratings(_rated_movies(spark, base_dir))
 
 
 def rating_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.rating_by_year(Workload(spark, base_dir).joined)
+    return reports.rating_by_year(_rated_movies(spark, base_dir))
 
 
 def duplicate_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.duplicate_ratings(Workload(spark, base_dir).joined)
+    return reports.duplicate_ratings(*_clean_tables(spark, base_dir))
 
 
 def ratings_in_top_genres(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = Workload(spark, base_dir)
-    labels = [r["genre"] for r in reports.top_genres(w.genres).collect()]
-    return joins.keep_labels(w.genres, labels)
+    clean = _clean_tables(spark, base_dir)
+    labels = [r["genre"] for r in reports.top_genres(reports.rated_movies(*clean)).collect()]
+    return joins.keep_labels(joins.rating_genres(joins.ratings_with_movies(*clean)), labels)
+
+
+def rating_time_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating lines per day of their event time."""
+    return reports.rating_time_profile(ratings.accepted_lines(tables.read_rating_rows(spark, base_dir), "rated_at"))
 
 
 # ------------------------------------------------------------------ statistics
@@ -301,11 +335,16 @@ def top_feature_weights(spark: SparkSession, base_dir: str, top_n: int = 15) ->
     return scoring.top_feature_weights(w.vocabulary, w.model, top_n)
 
 
-def eda_report(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The exploratory report; with ``output_dir`` each section is also written as its own Parquet folder."""
+def top_embedding_features(spark: SparkSession, base_dir: str, top_n: int = 15) -> DataFrame:
+    """The features with the largest mean embedding weight on each side."""
     w = Workload(spark, base_dir)
-    report = reports.eda_report(w.joined, w.genres).persist()
-    if output_dir:
-        for name in ("dataset_profile", "rating_distribution", "top_titles", "top_genre_ratings", "rating_by_year", "duplicate_ratings"):
-            report.where(F.col("section") == name).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
-    return report
+    return scoring.top_embedding_features(w.vocabulary, w.model, top_n)
+
+
+def eda_report(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the exploratory report, one folder per section, below ``output_dir`` and returns it as read back."""
+    out = (output_dir or shared_path(spark, "eda-report")).rstrip("/")
+    path = f"{out}/{uuid.uuid4().hex}"
+    report = reports.eda_report(*_clean_tables(spark, base_dir))
+    report.write.partitionBy("section").parquet(path)
+    return spark.read.schema(report.schema).parquet(path).select(*report.columns)

@@ -71,7 +71,7 @@ class Workload:
 
     @cached_property
     def users(self) -> DataFrame:
-        return viewers.load_viewers(self.spark, self.viewer_rows)
+        return viewers.load_viewers(self.spark, self.viewer_rows if tables.has_table(self.spark, self.base_dir, "viewers") else None)
 
     # ------------------------------------------------------------ joins
     @cached_property

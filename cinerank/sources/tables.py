@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cinerank.sources.storage import path_exists
+
 MOVIE_ROWS_SCHEMA = T.StructType(
     [
         T.StructField("line_no", T.LongType()),
@@ -62,6 +64,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, base_dir: str, name: str) -> bool:
+    """Whether ``base_dir`` holds an optional input table."""
+    return path_exists(spark, table_path(base_dir, name))
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Reads one input table from ``base_dir`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))

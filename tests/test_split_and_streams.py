@@ -99,4 +99,4 @@ def test_streaming_statistics_equal_batch_statistics(spark, tiny):
 
 
 def test_feed_schema_is_the_rating_rows_layout(spark, tiny):
-    assert feed.rating_feed(spark, tiny, "rating_rows.parquet").schema == RATING_ROWS_SCHEMA
+    assert feed.rating_feed(spark, f"{tiny}/rating_rows.parque[t]").schema == RATING_ROWS_SCHEMA
