@@ -23,7 +23,7 @@ from cinerank.llm.text import blocks, by_text, flat, fresh_name, map_text
 UNKNOWN = "und"
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _LETTERS: list[np.ndarray] = []
 

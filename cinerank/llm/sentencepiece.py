@@ -47,7 +47,7 @@ UNIT = re.compile(rf"{SPACE}*(?:{_LETTER}+|(?:(?!{_LETTER})[^{SPACE}])+)|{SPACE}
 
 
 PART = re.compile(" +[^ ]*")
-MEMORY = 300_000
+MEMORY = 120_000
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,11 @@ class Vocabulary:
         """Id of each piece that stands for text."""
         return {p: i for i, (p, plain) in enumerate(zip(self.pieces, self.plain)) if plain}
 
+    @cached_property
+    def ranks(self) -> dict[str, float]:
+        """Order in which pieces are merged: the lowest first."""
+        return {p: -self.scores[i] for p, i in self.ids.items()}
+
     @cached_property
     def contents(self) -> list[bytes]:
         """What each id decodes to."""
@@ -99,14 +104,39 @@ def units(part: str) -> list[str]:
 
 def merge_unit(unit: str, vocabulary: Vocabulary) -> list[int]:
     """Ids of one unit: the best-ranked adjacent pair is merged, leftmost first, until no pair is a piece."""
-    ids, scores = vocabulary.ids, vocabulary.scores
+    tokens = _merge_by_scan(unit, vocabulary.ranks) if len(unit) <= 200 else _merge_by_queue(unit, vocabulary.ranks)
+    ids, out = vocabulary.ids, []
+    for token in tokens:
+        known = ids.get(token)
+        out += [known] if known is not None else [vocabulary.first_byte + b for b in token.encode()]
+    return out
+
+
+def _merge_by_scan(unit: str, ranks: dict[str, float]) -> list[str]:
+    """Merges with a list of the ranks of all adjacent pairs: fastest for words."""
+    never = float("inf")
+    tokens = list(unit)
+    pairs = [ranks.get(a + b, never) for a, b in zip(tokens, tokens[1:])]
+    while pairs and (best := min(pairs)) < never:
+        i = pairs.index(best)
+        tokens[i:i + 2] = [tokens[i] + tokens[i + 1]]
+        del pairs[i]
+        if i:
+            pairs[i - 1] = ranks.get(tokens[i - 1] + tokens[i], never)
+        if i < len(pairs):
+            pairs[i] = ranks.get(tokens[i] + tokens[i + 1], never)
+    return tokens
+
+
+def _merge_by_queue(unit: str, ranks: dict[str, float]) -> list[str]:
+    """Merges with a priority queue: for long runs, as in scripts without spaces."""
     ends, before, after = list(range(1, len(unit) + 1)), list(range(-1, len(unit) - 1)), list(range(1, len(unit) + 1))
     queue: list[tuple[float, int, int]] = []
 
     def offer(left: int) -> None:
         right = after[left]
-        if right < len(unit) and (found := ids.get(unit[left:ends[right]])) is not None:
-            heapq.heappush(queue, (-scores[found], left, ends[right]))
+        if right < len(unit) and (rank := ranks.get(unit[left:ends[right]])) is not None:
+            heapq.heappush(queue, (rank, left, ends[right]))
 
     for i in range(len(unit) - 1):
         offer(i)
@@ -121,12 +151,7 @@ def merge_unit(unit: str, vocabulary: Vocabulary) -> list[int]:
         offer(left)
         if before[left] >= 0:
             offer(before[left])
-    out: list[int] = []
-    for start, end in enumerate(ends):
-        if end:
-            known = ids.get(unit[start:end])
-            out += [known] if known is not None else [vocabulary.first_byte + b for b in unit[start:end].encode()]
-    return out
+    return [unit[start:end] for start, end in enumerate(ends) if end]
 
 
 def count_units(docs: DataFrame) -> DataFrame:

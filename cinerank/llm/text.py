@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+BATCH_BYTES = 1 << 22
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 #: Bytes of a word: digits, letters and every byte of a non-ASCII character.
@@ -54,15 +55,16 @@ def possibly_in(docs: DataFrame, wanted: DataFrame, key: str = "id", buckets: in
 
 def map_text(df: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], fields: list[T.StructField],
              text: str = "text", keep_text: bool = False) -> DataFrame:
-    """Adds the columns ``fields`` that ``compute`` makes from each Arrow batch of the text column."""
+    """Adds the columns ``fields`` that ``compute`` makes from the text column, a few megabytes at a time."""
     columns = [f for f in df.schema.fields if keep_text or f.name != text]
     schema = T.StructType(columns + fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(batch.column(text))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(f.name) for f in columns] + made, names=[f.name for f in schema.fields])
+            for first, last in blocks(flat(batch.column(text))[1], BATCH_BYTES):
+                part = batch.slice(first, last - first)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(f.name) for f in columns] + compute(part.column(text)), names=[f.name for f in schema.fields])
 
     return df.mapInArrow(run, schema)
 
@@ -121,7 +123,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     base, inverse = int(ODD), pow(int(ODD), -1, 2**64)
     grown = [np.full(n + 1, b, np.uint64) for b in (base, inverse)]
@@ -132,7 +134,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, letters: np.ndarray = _letters) -> np.ndarray:
     """64-bit hashes of data[start:end] for every span; by default A-Z and a-z hash alike."""
-    up, down = _powers(max(BLOCK_BYTES * 2, 1 << int(len(data)).bit_length()))
+    up, down = _powers(BLOCK_BYTES if len(data) <= BLOCK_BYTES else 1 << int(len(data)).bit_length())
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(letters[data] * up[:len(data)], out=total[1:])
     return mix((total[end] - total[start]) * down[start])
