@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from cinerank.operators import diagnostics, indexing, scoring, training
 from cinerank.operators.ordering import ensure_checkpoint_dir
 from cinerank.plans.workload import Workload
+from cinerank.sources.storage import stored
 
 METRICS_SCHEMA = T.StructType(
     [
@@ -46,6 +47,15 @@ def train_ranker(spark: SparkSession, base_dir: str, output_dir: str | None = No
     return save_model(model, output_dir or _output_dir(spark, "ranker"))
 
 
+def train_epoch_loss(spark: SparkSession, base_dir: str, epochs: int = 35, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Mean ranking loss and violation rate of every epoch, trained on the training part of the split."""
+    full = Workload(spark, base_dir)
+    train = indexing.train_test_split(full.ratings, test_size, seed).where(F.col("split") == "train").select("line_no")
+    w = Workload(spark, base_dir, ratings_override=stored(full.ratings.join(train, "line_no"), "training-part"))
+    _, history = training.fit_ranker(w.interactions, w.matrices, w.vocabulary, epochs=epochs, seed=seed)
+    return spark.createDataFrame(history, "epoch int, positives long, mean_loss double, violation_rate double")
+
+
 def evaluate(reps: DataFrame, interactions: DataFrame, split: str, k: int = 5) -> list:
     per_user = scoring.user_metrics(reps, interactions, k).persist()
     p = scoring.precision_at_k(per_user).collect()[0]

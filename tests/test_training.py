@@ -40,24 +40,20 @@ def test_model_has_one_finite_row_per_feature(spark, tiny):
         assert math.isfinite(r["bias"]) and all(math.isfinite(v) for v in r["embedding"])
 
 
-def test_training_runs_on_any_partitioning(spark, tiny):
+def test_training_does_not_depend_on_the_partitions_of_the_input(spark, tiny):
     w = Workload(spark, tiny)
-    a = training.train_ranker(w.interactions, w.matrices, w.vocabulary, epochs=2, dim=8, seed=3)
-    b = training.train_ranker(w.interactions.repartition(5), w.matrices, w.vocabulary, epochs=2, dim=8, seed=3)
-    key = ["side", "feature"]
-    pa = a.orderBy(*key).select(F.col("bias")).toPandas()["bias"].to_numpy()
-    pb = b.orderBy(*key).select(F.col("bias")).toPandas()["bias"].to_numpy()
-    # Parameter mixing averages per-partition changes, so only the negative draws
-    # are partition-independent; the fitted values are not compared.
-    assert pa.shape == pb.shape
-    assert abs(pa).max() > 0
-
-
-def test_anti_join_path_when_rated_pairs_exceed_the_bound(spark, tiny):
+    a, b = (
+        {(r["side"], r["feature"]): r["bias"] for r in training.train_ranker(lines, w.matrices, w.vocabulary, epochs=2, dim=8, seed=3).collect()}
+        for lines in (w.interactions, w.interactions.repartition(5))
+    )
+    assert any(a.values()) and a == pytest.approx(b, abs=1e-6)
+
+
+def test_negatives_from_a_small_sample_of_movies(spark, tiny):
     w = Workload(spark, tiny)
-    fitted = training.train_ranker(w.interactions, w.matrices, w.vocabulary, epochs=2, dim=8, max_rated_bytes=0)
+    fitted, history = training.fit_ranker(w.interactions, w.matrices, w.vocabulary, epochs=6, dim=8, pool_movies=40)
     rows = fitted.collect()
     assert len(rows) == w.vocabulary.count()
-    assert any(r["bias"] != 0 for r in rows)
-    for r in rows:
-        assert math.isfinite(r["bias"]) and all(math.isfinite(v) for v in r["embedding"])
+    assert all(math.isfinite(r["bias"]) and all(map(math.isfinite, r["embedding"])) for r in rows)
+    assert [h[0] for h in history] == list(range(1, 7)) and {h[1] for h in history} == {w.interactions.count()}
+    assert history[-1][2] < history[0][2] and all(0 <= h[3] <= 1 for h in history)
