@@ -10,10 +10,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinerank.operators import diagnostics, indexing, joins, reports, scoring, stats, transforms
 from cinerank.plans.workload import Workload
-from cinerank.sources import catalog, quarantine, ratings, tables
+from cinerank.sources import catalog, csv_files, quarantine, ratings, tables
 from cinerank.sources.storage import add_version, read_latest, shared_path
 
 
@@ -41,6 +42,19 @@ def load_ratings(spark: SparkSession, base_dir: str, output_dir: str | None = No
     return _loaded(spark, output_dir, ratings=ratings.load_ratings(rows), rejected_ratings=quarantine.rejected_ratings(rows))
 
 
+def import_csv_files(spark: SparkSession, movies_csv: str, ratings_csv: str, output_dir: str | None = None) -> DataFrame:
+    """Loads the original CSV files into the tables ``movies`` and ``ratings``, rejected records beside them.
+
+    Returns the accepted records of both: source, row_no and the columns of either table.
+    """
+    movie_rows, rating_rows = csv_files.read_movies_csv(spark, movies_csv), csv_files.read_ratings_csv(spark, ratings_csv)
+    out = output_dir or shared_path(spark, "tables")
+    movies = _loaded(spark, out, movies=catalog.load_catalog(movie_rows), rejected_movies=quarantine.rejected_movies(movie_rows))
+    rated = _loaded(spark, out, ratings=ratings.load_ratings(rating_rows), rejected_ratings=quarantine.rejected_ratings(rating_rows))
+    both = movies.withColumn("source", F.lit("movies")).unionByName(rated.withColumn("source", F.lit("ratings")), allowMissingColumns=True)
+    return both.select("source", F.col("line_no").alias("row_no"), "user_id", "movie_id", "rating", "title", "year", "genres")
+
+
 def rejected_rows(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Writes the quarantine: rejected catalogue and rating lines with reasons."""
     found = quarantine.rejected_rows(tables.read_movie_rows(spark, base_dir), tables.read_rating_rows(spark, base_dir))
