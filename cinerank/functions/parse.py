@@ -17,12 +17,16 @@ _LEADING_TRAILING_SPACE = rf"(?U)^{SPACE_CLASS}+|{SPACE_CLASS}+$"
 # A plain decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), an optional exponent, surrounded by optional white space.
 _NUMBER = rf"(?U)^{SPACE_CLASS}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{SPACE_CLASS}*$"
+# How nearly all ratings are written; checked first because it is much cheaper than _NUMBER.
+_USUAL_NUMBER = r"^[0-9](\.[0-9])?$"
 # Words that a float parser turns into NaN or an infinity.
 _NON_FINITE = rf"(?iU)^{SPACE_CLASS}*[+-]?(nan|inf|infinity){SPACE_CLASS}*$"
 # A release year: exactly four decimal digits in parentheses.
 _YEAR_GROUP = r"\(([0-9]{4})\)"
 # Unix seconds written as an integer, optionally with a '.0' suffix.
-_EPOCH_SECONDS = r"^-?[0-9]{1,12}(\.0)?$"
+_EPOCH_SECONDS = r"^-?[0-9]+(\.0)?$"
+# The last second, before or after 1970, that a timestamp with microseconds can hold.
+_LAST_SECOND = 9_223_372_036_853
 
 MIN_RATING = 0.5
 MAX_RATING = 5.0
@@ -45,7 +49,8 @@ def is_non_finite_word(text: Column) -> Column:
 
 def rating_value(text: Column) -> Column:
     """The rating as a double when it is a plain number, else null."""
-    return F.when(is_number(text), strip_space(text).try_cast("double"))
+    usual = F.when(text.rlike(_USUAL_NUMBER), text.try_cast("double"))
+    return usual.when(is_number(text), strip_space(text).try_cast("double"))
 
 
 def rating_reason(text: Column) -> Column:
@@ -96,9 +101,13 @@ def review_key(user_id: Column, movie_id: Column) -> Column:
 
 
 def event_time(rated_at: Column) -> Column:
-    """rated_at as a UTC timestamp when it is whole Unix seconds (a '.0' suffix allowed), else null."""
+    """rated_at as a UTC timestamp when it is whole Unix seconds (a '.0' suffix allowed), else null.
+
+    Seconds that no timestamp can hold are null too.
+    """
     seconds = F.regexp_replace(rated_at, r"\.0$", "").try_cast("bigint")
-    return F.when(rated_at.rlike(_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+    held = seconds.between(-_LAST_SECOND, _LAST_SECOND)
+    return F.when(rated_at.rlike(_EPOCH_SECONDS) & held, F.timestamp_seconds(F.when(held, seconds)))
 
 
 # Release eras: (label, first year, first year after) - left-closed ranges.

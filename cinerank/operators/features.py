@@ -8,24 +8,17 @@ and the width of the data never depends on the labels present.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cinerank.functions import parse
-from cinerank.operators import stats, transforms
+from cinerank.operators import transforms
 from cinerank.operators.indexing import INDEX_ONLY_CTES, index_of
+from cinerank.operators.ordering import add_positions
+from cinerank.operators.stats import user_genre_means
 from cinerank.operators.transforms import TRANSFORM_CTES
-from cinerank.operators.ordering import collect_bounded
-
-VOCABULARY_SCHEMA = T.StructType(
-    [
-        T.StructField("side", T.StringType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("feature_idx", T.IntegerType()),
-    ]
-)
 
 ITEM_NUMERIC = ("avg_rating", "num_ratings")
 
@@ -37,47 +30,31 @@ class UserFeatureSet:
     features: DataFrame  # user_id, feature, value (non-zero cells)
     bins: DataFrame  # user_id, column_name, bin
     top: DataFrame  # user_id, slot, genre
-    labels: list  # labels of user_genre_stats, code-point order
-    supported: list  # labels with enough users
+    labels: DataFrame  # genre: every label of user_genre_stats
 
 
 @dataclass
 class ItemFeatureSet:
     features: DataFrame  # movie_id, feature, value (null for unrated statistics)
-    supported: list  # labels on enough catalogue movies
+    supported: DataFrame  # genre: labels on enough catalogue movies
     eras: tuple
 
 
-def build_user_features(
-    ratings: DataFrame, genres: DataFrame, min_genre_users: int = 50, approximate: bool = False
-) -> UserFeatureSet:
-    """Bins of the user statistics and genre counts, standardised genre means, top-genre slots and a bias.
-
-    Users are every user with an accepted rating; a user whose ratings are all
-    uncatalogued has only bins and the bias.
-    """
-    ustats = stats.user_stats(ratings).persist()
-    ugs = stats.user_genre_stats(genres).persist()
-    labels = stats.label_vocabulary(ugs)
-    values = transforms.user_stat_columns(ustats, stats.user_genre_counts(ustats, ugs, labels)).persist()
-    supported = sorted(
-        r["genre"]
-        for r in collect_bounded(stats.genre_user_support(ugs, min_genre_users), stats.VOCABULARY_LIMIT, "supported genres")
-    )
-    return assemble_user_features(ustats, ugs, labels, values, supported, approximate)
-
-
 def assemble_user_features(
     user_stats: DataFrame,
     genre_stats: DataFrame,
-    labels: list,
+    labels: DataFrame,
     binned_values: DataFrame,
-    supported: list,
+    supported: DataFrame,
     approximate: bool = False,
 ) -> UserFeatureSet:
-    """The user feature table from already computed statistics (see :func:`build_user_features`)."""
+    """Bins of the user statistics and genre counts, standardised genre means, top-genre slots and a bias.
+
+    Users are every user with an accepted rating; a user whose ratings are all
+    uncatalogued has only bins and the bias.
+    """
     bins = transforms.quantile_bins(binned_values, approximate).persist()
-    zscores = transforms.user_genre_zscore(stats.user_genre_means(genre_stats, labels))
+    zscores = transforms.user_genre_zscore(user_genre_means(genre_stats, labels))
     top_one_hot = transforms.top_genre_one_hot(genre_stats, supported)
     top = transforms.user_top_genres(genre_stats, supported)
     bias = user_stats.select("user_id", F.lit("user_bias").alias("feature"), F.lit(1.0).alias("value"))
@@ -88,14 +65,13 @@ def assemble_user_features(
         .unionByName(bias)
         .where(F.col("value") != 0)
     )
-    return UserFeatureSet(features, bins, top, labels, supported)
+    return UserFeatureSet(features, bins, top, labels)
 
 
-def item_raw_statistics(ratings: DataFrame, approximate: bool = False, movie_stats: DataFrame | None = None) -> DataFrame:
+def item_raw_statistics(movie_stats: DataFrame, approximate: bool = False) -> DataFrame:
     """(movie_id, avg_rating, num_ratings, popular) for every rated id: z-scored mean, ln(1 + count), flag."""
-    mstats = movie_stats if movie_stats is not None else stats.movie_stats(ratings).persist()
-    z = transforms.movie_rating_zscore(mstats)
-    pop = transforms.popular_movies(mstats, approximate=approximate)
+    z = transforms.movie_rating_zscore(movie_stats)
+    pop = transforms.popular_movies(movie_stats, approximate=approximate)
     return z.join(pop, "movie_id").select(
         "movie_id",
         F.col("avg_rating_z").alias("avg_rating"),
@@ -104,28 +80,12 @@ def item_raw_statistics(ratings: DataFrame, approximate: bool = False, movie_sta
     )
 
 
-def build_item_features(
-    ratings: DataFrame,
-    current: DataFrame,
-    min_genre_movies: int = 20,
-    eras=parse.ERAS,
-    approximate: bool = False,
-) -> ItemFeatureSet:
+def assemble_item_features(current: DataFrame, raw: DataFrame, supported: DataFrame, eras=parse.ERAS) -> ItemFeatureSet:
     """Standardised mean, log count, popularity, supported genres, era and a bias per catalogue movie.
 
     Unrated movies keep their three statistics as null cells; other zero cells are
     left out. Rated ids missing from the catalogue get no rows here.
     """
-    raw = item_raw_statistics(ratings, approximate).persist()
-    supported = sorted(
-        r["genre"]
-        for r in collect_bounded(stats.genre_movie_support(current, min_genre_movies), stats.VOCABULARY_LIMIT, "supported genres")
-    )
-    return assemble_item_features(current, raw, supported, eras)
-
-
-def assemble_item_features(current: DataFrame, raw: DataFrame, supported: list, eras=parse.ERAS) -> ItemFeatureSet:
-    """The item feature table from the rated-movie statistics (see :func:`build_item_features`)."""
     numeric = current.select("movie_id").join(raw, "movie_id", "left").select(
         "movie_id",
         F.inline(
@@ -148,40 +108,37 @@ def assemble_item_features(current: DataFrame, raw: DataFrame, supported: list,
 def feature_vocabulary(spark: SparkSession, users: UserFeatureSet, items: ItemFeatureSet) -> DataFrame:
     """Ordered feature columns of both matrices (side, feature, feature_idx).
 
-    Built from small collected facts: the observed bins per column, the labels and
-    the labels seen in each top-genre slot.
+    Each name has a place (block, label, number): blocks of columns follow one another,
+    labels within a block are in code-point order. A name that two labels share counts once.
     """
-    observed = {}
-    for r in collect_bounded(users.bins.select("column_name", "bin").distinct(), 10 * stats.VOCABULARY_LIMIT, "observed bins"):
-        observed.setdefault(r["column_name"], set()).add(r["bin"])
-    slot_labels = {}
-    for r in collect_bounded(users.top.select("slot", "genre").distinct(), 10 * stats.VOCABULARY_LIMIT, "top-genre slots"):
-        slot_labels.setdefault(r["slot"], set()).add(r["genre"])
-
-    user_cols = list(transforms.STAT_COLUMNS) + ["count_" + g.replace(" ", "_") for g in users.labels]
-    names = []
-    for col in user_cols:
-        names += [f"bin_{col}_{b}" for b in sorted(observed.get(col, ()))]
-    names += ["avg_rating_" + g.replace(" ", "_") for g in users.labels]
-    for slot in (1, 2, 3):
-        names += [f"top_genre_{slot}_{g}" for g in sorted(slot_labels.get(slot, ()))]
-        names.append(f"top_genre_{slot}_unknown")
-    names.append("user_bias")
-
-    item_names = list(ITEM_NUMERIC) + ["popular"]
-    item_names += ["genre_" + g for g in items.supported]
-    item_names += ["year_bin_" + label for label, _, _ in items.eras]
-    item_names.append("item_bias")
-
-    rows = [("user", f, i) for i, f in enumerate(dict.fromkeys(names))]
-    rows += [("item", f, i) for i, f in enumerate(dict.fromkeys(item_names))]
-    return spark.createDataFrame(rows, VOCABULARY_SCHEMA)
-
-
-def vocabulary_map(vocabulary: DataFrame, side: str):
-    """A literal map feature -> feature_idx for one side (the vocabulary is small by construction)."""
-    rows = collect_bounded(vocabulary.where(F.col("side") == side), 100 * stats.VOCABULARY_LIMIT, "the feature vocabulary")
-    return F.create_map(*[x for r in rows for x in (F.lit(r["feature"]), F.lit(r["feature_idx"]))])
+
+    def names(source: DataFrame, side: str, block, feature, label="", number=0) -> DataFrame:
+        as_column = lambda x, kind: (F.lit(x) if isinstance(x, (int, str)) else x).cast(kind)
+        place = F.struct(as_column(block, "int"), as_column(label, "string"), as_column(number, "int"))
+        return source.select(F.lit(side).alias("side"), as_column(feature, "string").alias("feature"), place.alias("place"))
+
+    def fixed(side: str, features: dict[int, str]) -> DataFrame:
+        rows = spark.createDataFrame(list(features.items()), "block int, name string")
+        return names(rows, side, F.col("block"), F.col("name"))
+
+    genre = F.col("genre")
+    counted = users.labels.groupBy(F.concat(F.lit("count_"), parse.underscore_spaces(genre)).alias("column_name")).agg(F.min("genre").alias("genre"))
+    bins = users.bins.select("column_name", "bin").distinct().join(counted, "column_name", "left")
+    statistic = F.array_position(F.array(*map(F.lit, transforms.STAT_COLUMNS)), F.col("column_name"))
+    slots = users.top.select("slot", "genre").distinct()
+    eras = {20 + i: f"year_bin_{label}" for i, (label, _, _) in enumerate(items.eras)}
+    parts = [
+        names(bins, "user", F.when(statistic > 0, statistic).otherwise(4), F.concat_ws("_", F.lit("bin"), "column_name", "bin"),
+              F.coalesce(genre, F.lit("")), F.col("bin")),
+        names(users.labels, "user", 5, F.concat(F.lit("avg_rating_"), parse.underscore_spaces(genre)), genre),
+        names(slots, "user", 4 + 2 * F.col("slot"), F.concat_ws("_", F.lit("top_genre"), "slot", "genre"), genre),
+        fixed("user", {7: "top_genre_1_unknown", 9: "top_genre_2_unknown", 11: "top_genre_3_unknown", 12: "user_bias"}),
+        names(items.supported, "item", 10, F.concat(F.lit("genre_"), genre), genre),
+        fixed("item", dict(enumerate((*ITEM_NUMERIC, "popular"))) | eras | {20 + len(eras): "item_bias"}),
+    ]
+    places = reduce(DataFrame.unionByName, parts).groupBy("side", "feature").agg(F.min("place").alias("place"))
+    number = F.row_number().over(Window.partitionBy("side").orderBy("place")) - 1
+    return places.select("side", "feature", number.cast("int").alias("feature_idx"))
 
 
 def indexed_item_values(index: DataFrame, current: DataFrame, raw: DataFrame) -> DataFrame:
@@ -214,26 +171,46 @@ def feature_matrices(
     """
     users = index_of(index, "user", "user_id", "row_idx")
     movies = index_of(index, "movie", "movie_id", "row_idx")
-    user_cells = user_features.join(users, "user_id").select(
+    columns = {side: vocabulary.where(F.col("side") == side).select("feature", "feature_idx") for side in ("user", "item")}
+    user_cells = user_features.join(columns["user"], "feature").join(users, "user_id").select(
         F.lit("user").alias("side"),
         "row_idx",
-        F.try_element_at(vocabulary_map(vocabulary, "user"), F.col("feature")).alias("feature_idx"),
+        "feature_idx",
         F.col("value").cast("float").alias("value"),
     )
     item_rows = item_features.where(~F.col("feature").isin(list(ITEM_NUMERIC))).unionByName(
         scaled_items.select("movie_id", "feature", "value")
     )
-    item_cells = item_rows.join(movies, "movie_id").select(
+    item_cells = item_rows.join(columns["item"], "feature").join(movies, "movie_id").select(
         F.lit("item").alias("side"),
         "row_idx",
-        F.try_element_at(vocabulary_map(vocabulary, "item"), F.col("feature")).alias("feature_idx"),
+        "feature_idx",
         F.coalesce(F.col("value"), F.lit(0.0)).cast("float").alias("value"),
     )
-    return (
-        user_cells.unionByName(item_cells)
-        .where((F.col("value") != 0) & F.col("feature_idx").isNotNull())
-        .select("side", "row_idx", F.col("feature_idx").cast("int").alias("feature_idx"), "value")
-    )
+    return user_cells.unionByName(item_cells).where(F.col("value") != 0)
+
+
+def unrated_items(current: DataFrame, index: DataFrame) -> DataFrame:
+    """(kind, id, idx) of the catalogued movies that no rating names, numbered from 0 in order of their ids' hashes."""
+    rated = index_of(index, "movie", "movie_id", "idx")
+    keyed = current.join(rated, "movie_id", "left_anti").select("movie_id", F.xxhash64("movie_id").alias("key"))
+    return add_positions(keyed, "key", "idx").select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "idx")
+
+
+def unrated_item_cells(unrated: DataFrame, item_features: DataFrame, indexed_values: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Feature cells, as in :func:`feature_matrices`, of unrated movies.
+
+    Their mean rating and number of ratings count as 0 and are scaled with the range of
+    the indexed movies, so they may be negative.
+    """
+    limits = indexed_values.agg(*[f(c) for c in ITEM_NUMERIC for f in (F.min, F.max)]).first()
+    scaled = {c: -low / (high - low) if low is not None and high > low else 0.0
+              for c, low, high in zip(ITEM_NUMERIC, limits[::2], limits[1::2])}
+    numeric = F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(v).alias("value")) for c, v in scaled.items()]))
+    movies = index_of(unrated, "movie", "movie_id", "row_idx")
+    others = item_features.where(~F.col("feature").isin(list(ITEM_NUMERIC))).join(movies, "movie_id").select("row_idx", "feature", "value")
+    cells = others.unionByName(movies.select("row_idx", numeric)).where("value != 0")
+    return cells.join(vocabulary.where("side = 'item'"), "feature").select("side", "row_idx", "feature_idx", F.col("value").cast("float").alias("value"))
 
 
 # Reference SQL: feature tables, vocabulary and matrices.

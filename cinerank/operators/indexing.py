@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.ordering import add_positions, select_ranks
+from cinerank.operators.ordering import add_positions
+from cinerank.operators.ranks import key_at_rank
 from cinerank.sources.ratings import RATINGS_CTES
 
 
@@ -53,26 +54,27 @@ def _split_key(seed: int):
     return F.xxhash64(F.lit(seed), F.col("line_no")).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
-def train_test_split(ratings: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """(line_no, split): exactly ceil(test_size * n) lines in 'test', the rest in 'train'.
+def in_test_part(ratings: DataFrame, test_size: float = 0.2, seed: int = 42) -> Column:
+    """Whether a line belongs to the test part, which has exactly ceil(test_size * n) lines.
 
     Lines are ordered by a seeded hash of their line number (ties by line number) and
-    the first ones form the test part. The cut-off is found by radix selection, so
-    the split is independent of partitioning and needs no sort of the ratings.
+    the first ones form the test part, so the result depends on ``line_no`` alone and
+    needs no join.
     """
     lines = ratings.select("line_no", _split_key(seed).alias("key"))
     n = lines.count()
     k = math.ceil(test_size * n)
     if k == 0:
-        return lines.select("line_no", F.lit("train").alias("split"))
-    g = F.lit("all").alias("g")
-    cut = select_ranks(lines.select(g, "key"), "g", "key", None, {"all": [k - 1]})[("all", k - 1)]
+        return F.lit(False)
+    cut = key_at_rank(lines, "key", k - 1, n)
     below = lines.where(F.col("key") < cut).count()
-    at_cut = lines.where(F.col("key") == cut)
-    need = k - below
-    last_line = select_ranks(at_cut.select(g, "line_no"), "g", "line_no", None, {"all": [need - 1]})[("all", need - 1)]
-    is_test = (F.col("key") < cut) | ((F.col("key") == cut) & (F.col("line_no") <= last_line))
-    return lines.select("line_no", F.when(is_test, "test").otherwise("train").alias("split"))
+    last_line = lines.where(F.col("key") == cut).orderBy("line_no").limit(k - below).agg(F.max("line_no")).first()[0]
+    return (_split_key(seed) < cut) | ((_split_key(seed) == cut) & (F.col("line_no") <= last_line))
+
+
+def train_test_split(ratings: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """(line_no, split) with split 'test' or 'train' (see :func:`in_test_part`)."""
+    return ratings.select("line_no", F.when(in_test_part(ratings, test_size, seed), "test").otherwise("train").alias("split"))
 
 
 def first_valid_rows(ratings: DataFrame, n: int = 1_000_000) -> DataFrame:
@@ -80,9 +82,9 @@ def first_valid_rows(ratings: DataFrame, n: int = 1_000_000) -> DataFrame:
     total = ratings.count()
     if total <= n:
         return ratings
-    g = F.lit("all").alias("g")
-    last = select_ranks(ratings.select(g, "line_no"), "g", "line_no", None, {"all": [n - 1]})[("all", n - 1)]
-    return ratings.where(F.col("line_no") <= last)
+    if n <= 0:
+        return ratings.where(F.lit(False))
+    return ratings.where(F.col("line_no") <= key_at_rank(ratings, "line_no", n - 1, total))
 
 
 # Reference SQL: first-seen numbering, interaction cells and the first accepted lines.

@@ -1,18 +1,8 @@
-"""Order statistics and global numbering without a single-task sort.
+"""The session's checkpoint folder, and numbering rows without a single-task sort.
 
-Three jobs in this library need a position in a total order over data that grows
-with the feed: exact quantiles (bins and the popularity threshold), the first n
-accepted lines, and the exact-size seeded split. A plain ``orderBy().limit()`` or an
-unpartitioned window would send every row through one task. Instead:
-
-* :func:`select_ranks` finds the keys at given ranks by a radix search. Each pass
-  is one scan with a map-side-combined histogram of at most ``BUCKETS`` buckets per
-  open range, and narrows every range to one bucket; no row is ever sorted.
-* :func:`add_positions` numbers rows in key order: range partitioning, a sort within
-  each partition, per-partition counts, and an offset per partition.
-
-Only bounded results reach the driver: one row per target rank, or one count per
-partition.
+An unpartitioned window would send every row through one task. :func:`add_positions`
+instead range-partitions the rows, sorts within each partition and adds the number of
+rows in the partitions before. Only one count per partition reaches the driver.
 """
 
 from __future__ import annotations
@@ -21,9 +11,6 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
-
-BUCKETS = 1024
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -52,134 +39,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collects a result that must stay small; fails clearly when it holds more than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is expected to stay small")
-    return rows
-
-
-def select_ranks(
-    df: DataFrame,
-    group: str,
-    key: str,
-    weight: str | None,
-    targets: dict,
-) -> dict:
-    """Keys at the given 0-based ranks of each group, counting each row ``weight`` times.
-
-    ``df`` has a string group column, a bigint key column (differences between keys
-    of one group must fit in a bigint) and an optional bigint weight column, usually
-    a histogram of (group, key, count). ``targets`` maps a group to the ranks wanted,
-    each below the group's total weight. Returns ``{(group, rank): key}``.
-    """
-    w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    data = cut_lineage(df.select(F.col(group).alias("g"), F.col(key).alias("k"), w.alias("w")))
-
-    groups = list(targets)
-    bounds = {
-        r["g"]: (r["lo"], r["hi"])
-        for r in data.where(F.col("g").isin(groups))
-        .groupBy("g")
-        .agg(F.min("k").alias("lo"), F.max("k").alias("hi"))
-        .collect()
-    }
-    # state per target: [lo, hi, weight below lo]
-    state = {}
-    for g, ranks in targets.items():
-        lo, hi = bounds[g]
-        for r in ranks:
-            state[(g, r)] = [lo, hi, 0]
-
-    while True:
-        open_targets = {t: s for t, s in state.items() if s[0] < s[1]}
-        if not open_targets:
-            break
-        ranges = {}
-        for (g, r), (lo, hi, below) in open_targets.items():
-            ranges.setdefault((g, lo, hi), len(ranges))
-        spans = []
-        residual = {}
-        for (g, lo, hi), rid in ranges.items():
-            shift = 0
-            while (hi - lo) >> shift >= BUCKETS:
-                shift += 1
-            spans.append((g, lo, hi, shift, rid))
-        for (g, r), (lo, hi, below) in open_targets.items():
-            residual.setdefault(ranges[(g, lo, hi)], []).append(r - below)
-
-        span_map = F.create_map(
-            *[
-                x
-                for g in sorted({s[0] for s in spans})
-                for x in (
-                    F.lit(g),
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(lo).cast("bigint").alias("lo"),
-                                F.lit(hi).cast("bigint").alias("hi"),
-                                F.lit(shift).alias("shift"),
-                                F.lit(rid).alias("rid"),
-                            )
-                            for (g2, lo, hi, shift, rid) in spans
-                            if g2 == g
-                        ]
-                    ),
-                )
-            ]
-        )
-        want = F.create_map(
-            *[x for rid, rs in residual.items() for x in (F.lit(rid), F.array(*[F.lit(v).cast("bigint") for v in rs]))]
-        )
-        span = F.try_element_at(
-            F.filter(F.element_at(span_map, F.col("g")), lambda s: F.col("k").between(s["lo"], s["hi"])), F.lit(1)
-        )
-        hist = (
-            data.where(F.col("g").isin(sorted({s[0] for s in spans})))
-            .withColumn("span", span)
-            .where(F.col("span").isNotNull())
-            .select(
-                F.col("span.rid").alias("rid"),
-                F.expr("shiftright(k - span.lo, span.shift)").alias("bucket"),
-                "k",
-                "w",
-            )
-            .groupBy("rid", "bucket")
-            .agg(F.sum("w").alias("cnt"), F.min("k").alias("kmin"), F.max("k").alias("kmax"))
-        )
-        # Each open range has at most BUCKETS rows here, so this window is bounded.
-        cum = hist.withColumn(
-            "before",
-            F.coalesce(
-                F.sum("cnt").over(
-                    Window.partitionBy("rid").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0).cast("bigint"),
-            ),
-        )
-        hits = cum.where(
-            F.exists(
-                F.element_at(want, F.col("rid")),
-                lambda t: (t >= F.col("before")) & (t < F.col("before") + F.col("cnt")),
-            )
-        ).collect()
-        by_rid = {}
-        for h in hits:
-            by_rid.setdefault(h["rid"], []).append(h)
-        for (g, r), (lo, hi, below) in open_targets.items():
-            rid = ranges[(g, lo, hi)]
-            t = r - below
-            for h in by_rid.get(rid, []):
-                if h["before"] <= t < h["before"] + h["cnt"]:
-                    state[(g, r)] = [h["kmin"], h["kmax"], below + h["before"]]
-                    break
-            else:
-                raise RuntimeError(f"rank {r} of group {g!r} was not found")
-    return {t: s[0] for t, s in state.items()}
-
-
 def add_positions(df: DataFrame, order: str, out: str = "pos", partitions: int | None = None) -> DataFrame:
     """Adds the 0-based position of each row in ascending order of a unique bigint column.
 

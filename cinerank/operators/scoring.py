@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.operators.diagnostics import side_of_kind
-from cinerank.operators.ordering import collect_bounded
-from cinerank.operators.stats import VOCABULARY_LIMIT
 from cinerank.sources.storage import stored
 
 EMBEDDING_DIM = 50
@@ -31,17 +29,6 @@ BLOCK_ITEMS = 50_000
 SCORES_AT_ONCE = 2_000_000
 
 
-def model_by_index(model: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(side, feature_idx, bias, embedding) of every vocabulary feature that has model parameters.
-
-    Both inputs are bounded by the vocabulary, so the result is collected with a
-    size check and joined back as a broadcast relation.
-    """
-    joined = vocabulary.join(model, ["side", "feature"]).select("side", "feature_idx", "bias", "embedding")
-    rows = collect_bounded(joined, 100 * VOCABULARY_LIMIT, "model parameters")
-    return model.sparkSession.createDataFrame(rows, joined.schema)
-
-
 def representations(matrices: DataFrame, vocabulary: DataFrame, model: DataFrame, index: DataFrame,
                     dim: int = EMBEDDING_DIM) -> DataFrame:
     """(side, id, idx, bias, embedding) of every indexed user and movie.
@@ -49,7 +36,7 @@ def representations(matrices: DataFrame, vocabulary: DataFrame, model: DataFrame
     Cells are summed in feature order, so rows with equal features get bit-equal
     vectors; a row without matching cells gets zeros.
     """
-    params = F.broadcast(model_by_index(model, vocabulary))
+    params = stored(vocabulary.join(model, ["side", "feature"]).select("side", "feature_idx", "bias", "embedding"), "parameters")
     cells = matrices.join(params, ["side", "feature_idx"])
     x = F.col("value").cast("double")
     sums = cells.groupBy("side", "row_idx").agg(
@@ -78,7 +65,7 @@ def score_blocks(reps: DataFrame, users: DataFrame, kernel, schema: str, block_i
     """Runs ``kernel`` on every user for one block of movies after another and unites the results.
 
     ``kernel(batch, scores, items)`` gets a few users, their rounded scores for the
-    block and the block itself: movie ids and the index of its first movie. Each
+    block and the block itself: the ids and index numbers of its movies. Each
     block's result is written before the next block is sent out.
     """
     spark = reps.sparkSession
@@ -87,8 +74,10 @@ def score_blocks(reps: DataFrame, users: DataFrame, kernel, schema: str, block_i
     result = None
     for first in range(0, (-1 if last is None else last) + 1, block_items):
         block = items.where(F.col("idx").between(first, first + block_items - 1)).toPandas().sort_values("idx")
+        if block.empty:
+            continue
         shared = spark.sparkContext.broadcast({
-            "first": first,
+            "numbers": block["idx"].to_numpy(dtype=np.int64),
             "ids": block["id"].to_numpy(dtype=object),
             "vectors": np.vstack(block["embedding"].to_numpy()).astype(np.float64).T,
             "biases": block["bias"].to_numpy(dtype=np.float64),
@@ -139,8 +128,9 @@ def positives(interactions: DataFrame) -> DataFrame:
 
 def _rated_in_block(rated, items) -> np.ndarray:
     """Places in the block of those movies of a user that belong to it."""
-    places = np.asarray(rated if rated is not None else [], dtype=np.int64) - items["first"]
-    return places[(places >= 0) & (places < len(items["ids"]))]
+    wanted = np.asarray(rated if rated is not None else [], dtype=np.int64)
+    places = np.minimum(np.searchsorted(items["numbers"], wanted), len(items["ids"]) - 1)
+    return places[items["numbers"][places] == wanted]
 
 
 def recommend_top_k(reps: DataFrame, interactions: DataFrame, k: int = 10, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -170,6 +160,34 @@ def recommend_top_k(reps: DataFrame, interactions: DataFrame, k: int = 10, block
     return numbered.select("user_id", "position", "movie_id", "score")
 
 
+def flag_held_out(recommended: DataFrame, test_ratings: DataFrame) -> DataFrame:
+    """Adds ``held_out``: whether the user rated the recommended movie in the test part.
+
+    Only users with a line in the test part stay.
+    """
+    rated = test_ratings.select("user_id", "movie_id", F.lit(True).alias("rated")).distinct()
+    tested = recommended.join(test_ratings.select("user_id").distinct(), "user_id", "left_semi")
+    return tested.join(rated, ["user_id", "movie_id"], "left").select(
+        "user_id", "position", "movie_id", "score", F.coalesce("rated", F.lit(False)).alias("held_out"))
+
+
+def similar_movies(reps: DataFrame, current: DataFrame, k: int = 10, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """For every catalogued movie the k others whose embeddings have the highest cosine (ties by movie id).
+
+    Movies with an embedding of zeros resemble nothing and are left out. Movies stream past
+    blocks of the same movies, as users do in :func:`recommend_top_k`.
+    """
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, e: total + e * e))
+    movies = reps.where(F.col("side") == "item").join(current.select(F.col("movie_id").alias("id")), "id", "left_semi")
+    units = stored(movies.withColumn("length", length).where("length > 0").select(
+        "side", "id", "idx", F.lit(0.0).alias("bias"), F.transform("embedding", lambda e: e / F.col("length")).alias("embedding")), "directions")
+    itself = units.select(F.col("idx").alias("user_idx"), F.col("idx").alias("item_idx"))
+    queries = units.withColumn("side", F.lit("user"))
+    near = recommend_top_k(queries.unionByName(units), itself, k, block_items)
+    return near.select(F.col("user_id").alias("movie_id"), "position", F.col("movie_id").alias("similar_movie_id"),
+                       F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "score")).alias("similarity"))
+
+
 def user_metrics(reps: DataFrame, interactions: DataFrame, k: int = 5, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Per user with positives: precision@k (always divided by k) and ROC AUC (null when N = 0).
 

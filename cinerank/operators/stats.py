@@ -5,8 +5,7 @@ a user or movie holding a large share of the lines costs one partial row per map
 task rather than a hot reduce task.
 
 Dense user x genre tables are produced by exploding each user's row over the genre
-vocabulary, which is collected with an explicit size bound: its size is set by the
-catalogue's labels, not by the number of ratings.
+vocabulary, a table with one row per label.
 """
 
 from __future__ import annotations
@@ -16,20 +15,11 @@ from pyspark.sql import functions as F
 
 from cinerank.functions import parse
 from cinerank.operators.joins import JOINED_CTES
-from cinerank.operators.ordering import collect_bounded
 
-# Upper bound on the number of distinct genre labels collected as a vocabulary.
-VOCABULARY_LIMIT = 20000
 
-
-def label_vocabulary(df: DataFrame, column: str = "genre", limit: int = VOCABULARY_LIMIT) -> list[str]:
-    """Distinct labels of a column in code-point order, bounded by ``limit``."""
-    rows = collect_bounded(df.select(column).distinct(), limit, f"the {column} vocabulary")
-    return sorted(r[0] for r in rows)
-
-
-def labels_literal(labels: list[str]):
-    return F.array(*[F.lit(x) for x in labels]) if labels else F.array().cast("array<string>")
+def with_labels(df: DataFrame, labels: DataFrame) -> DataFrame:
+    """Adds to every row the array ``labels`` of all genres in ``labels``, in code-point order."""
+    return df.crossJoin(labels.agg(F.array_sort(F.collect_set("genre")).alias("labels")))
 
 
 def user_stats(ratings: DataFrame) -> DataFrame:
@@ -55,15 +45,15 @@ def _per_user_map(stats: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def user_genre_counts(users: DataFrame, stats: DataFrame, labels: list[str]) -> DataFrame:
+def user_genre_counts(users: DataFrame, stats: DataFrame, labels: DataFrame) -> DataFrame:
     """Dense user x label rating counts, 0 where the user has none.
 
     ``users`` lists every user with an accepted rating; users whose ratings are all
     uncatalogued get 0 for every label.
     """
     per_user = _per_user_map(stats, "count")
-    dense = users.select("user_id").join(per_user, "user_id", "left").select(
-        "user_id", "m", F.explode(labels_literal(labels)).alias("genre")
+    dense = with_labels(users.select("user_id").join(per_user, "user_id", "left"), labels).select(
+        "user_id", "m", F.explode("labels").alias("genre")
     )
     return dense.select(
         "user_id",
@@ -73,11 +63,9 @@ def user_genre_counts(users: DataFrame, stats: DataFrame, labels: list[str]) ->
     )
 
 
-def user_genre_means(stats: DataFrame, labels: list[str]) -> DataFrame:
+def user_genre_means(stats: DataFrame, labels: DataFrame) -> DataFrame:
     """Dense user x label mean ratings for users with a catalogued rating, 0 where they have none."""
-    dense = _per_user_map(stats, "avg_rating").select(
-        "user_id", "m", F.explode(labels_literal(labels)).alias("genre")
-    )
+    dense = with_labels(_per_user_map(stats, "avg_rating"), labels).select("user_id", "m", F.explode("labels").alias("genre"))
     return dense.select(
         "user_id",
         "genre",

@@ -2,9 +2,9 @@
 
 Each transform has a *fit* step, an aggregate whose result is a handful of numbers
 per feature column (quantile edges, mean and deviation, a threshold, a range), and
-an *apply* step, a projection that uses those numbers as literals. Fitted numbers
-are bounded by the number of feature columns, never by the number of users or
-movies, so they are the only things collected to the driver.
+an *apply* step. Numbers fitted for many columns are a small stored table that is
+joined to the values, so Spark knows its size when it chooses the join; a single
+threshold or range becomes a literal.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions import parse
-from cinerank.operators.ordering import collect_bounded, select_ranks
-from cinerank.operators.stats import STATS_CTES, VOCABULARY_LIMIT, labels_literal
+from cinerank.operators.ranks import keys_at_ranks
+from cinerank.operators.stats import STATS_CTES, with_labels
 from cinerank.sources.catalog import CATALOG_CTES
+from cinerank.sources.storage import stored
 
 QUINTILES = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 VALUE_DECIMALS = 9
@@ -50,81 +51,46 @@ def user_stat_columns(user_stats: DataFrame, genre_counts: DataFrame) -> DataFra
     return stats.unionByName(counts).withColumn("value", F.round("value", VALUE_DECIMALS))
 
 
-def _interpolate(lo: float, hi: float, frac: float) -> float:
-    return lo + (hi - lo) * frac
+def exact_quantile_edges(values: DataFrame, probs=QUINTILES) -> DataFrame:
+    """(column_name, edges): distinct quantile edges, linearly interpolated and rounded to 10 decimals.
 
-
-def exact_quantile_edges(values: DataFrame, probs=QUINTILES) -> dict[str, list[float]]:
-    """Distinct quantile edges per column, linearly interpolated and rounded to 10 decimals.
-
-    ``values`` is (column_name, value) with values on a 1e-9 grid. Values become
-    exact integer keys, a histogram of (column, key, count) is built with map-side
-    combining, and the keys at the needed ranks are found by radix selection.
+    ``values`` is (column_name, value) with values on a 1e-9 grid, so that they are
+    exact integer keys.
     """
     scale = 10**VALUE_DECIMALS
-    keyed = values.select("column_name", F.round(F.col("value") * scale).cast("bigint").alias("key"))
-    hist = keyed.groupBy("column_name", "key").agg(F.count(F.lit(1)).alias("cnt"))
-    sizes = {
-        r["column_name"]: r["n"]
-        for r in collect_bounded(
-            hist.groupBy("column_name").agg(F.sum("cnt").alias("n")), VOCABULARY_LIMIT, "binned columns"
-        )
-    }
-    targets = {}
-    for col, n in sizes.items():
-        ranks = set()
-        for p in probs:
-            pos = p * (n - 1)
-            ranks.update((math.floor(pos), math.ceil(pos)))
-        targets[col] = sorted(ranks)
-    keys = select_ranks(hist, "column_name", "key", "cnt", targets)
-    edges = {}
-    for col, n in sizes.items():
-        found = set()
-        for p in probs:
-            pos = p * (n - 1)
-            lo, hi = keys[(col, math.floor(pos))] / scale, keys[(col, math.ceil(pos))] / scale
-            found.add(round(_interpolate(lo, hi, pos - math.floor(pos)), EDGE_DECIMALS))
-        edges[col] = sorted(found)
-    return edges
-
-
-def approx_quantile_edges(values: DataFrame, probs=QUINTILES, accuracy: int = 10000) -> dict[str, list[float]]:
-    """Distinct quantile edges per column from Spark's mergeable quantile sketch.
+    keyed = values.select(F.col("column_name").alias("g"), F.round(F.col("value") * scale).cast("bigint").alias("k"))
+    places = F.array(*[F.lit(p) * (F.col("n") - 1) for p in probs])
+    ranks = F.flatten(F.transform(places, lambda at: F.array(F.floor(at), F.ceil(at))))
+
+    def edge(at):
+        low, high = (F.col("keys")[rank] / scale for rank in (F.floor(at), F.ceil(at)))
+        return F.round(low + (high - low) * (at - F.floor(at)), EDGE_DECIMALS)
+
+    found = keys_at_ranks(keyed, list(probs), ranks)
+    return found.select(F.col("g").alias("column_name"), F.array_distinct(F.transform(places, edge)).alias("edges"))
+
+
+def approx_quantile_edges(values: DataFrame, probs=QUINTILES, accuracy: int = 10000) -> DataFrame:
+    """(column_name, edges): distinct quantile edges from Spark's mergeable quantile sketch.
 
     Rank error is at most n / ``accuracy``; the sketch has a fixed size per column.
     """
-    rows = collect_bounded(
-        values.groupBy("column_name").agg(
-            F.percentile_approx("value", list(probs), accuracy).alias("edges")
-        ),
-        VOCABULARY_LIMIT,
-        "binned columns",
-    )
-    return {r["column_name"]: sorted({round(float(e), EDGE_DECIMALS) for e in r["edges"]}) for r in rows}
+    edges = F.percentile_approx("value", list(probs), accuracy)
+    return values.groupBy("column_name").agg(F.array_distinct(F.transform(edges, lambda e: F.round(e, EDGE_DECIMALS))).alias("edges"))
 
 
-def apply_bins(values: DataFrame, edges: dict[str, list[float]]) -> DataFrame:
-    """bin = max(0, number of distinct edges below the value - 1); one-edge columns give no rows."""
-    kept = {c: e for c, e in edges.items() if len(e) > 1}
-    if not kept:
-        return values.where(F.lit(False)).select("user_id", "column_name", F.lit(0).alias("bin"))
-    edge_map = F.create_map(
-        *[x for c, e in kept.items() for x in (F.lit(c), F.array(*[F.lit(float(v)) for v in e]))]
-    )
-    edge_list = F.try_element_at(edge_map, F.col("column_name"))
-    below = F.size(F.filter(edge_list, lambda e: e < F.col("value")))
-    return values.where(F.col("column_name").isin(list(kept))).select(
+def quantile_bins(values: DataFrame, approximate: bool = False) -> DataFrame:
+    """Quintile bin of every user in every binned column (exact unless ``approximate``).
+
+    bin = max(0, number of distinct edges below the value - 1); one-edge columns give no rows.
+    """
+    edges = stored((approx_quantile_edges if approximate else exact_quantile_edges)(values), "quantile-edges")
+    below = F.size(F.filter("edges", lambda e: e < F.col("value")))
+    return values.join(edges.where(F.size("edges") > 1), "column_name").select(
         "user_id", "column_name", F.greatest(F.lit(0), below - 1).cast("int").alias("bin")
     )
 
 
-def quantile_bins(values: DataFrame, approximate: bool = False) -> DataFrame:
-    """Quintile bin of every user in every binned column (exact unless ``approximate``)."""
-    edges = approx_quantile_edges(values) if approximate else exact_quantile_edges(values)
-    return apply_bins(values, edges)
-
-
 def bin_one_hot(bins: DataFrame) -> DataFrame:
     """One indicator per observed bin: feature 'bin_<column>_<bin>', value 1.0."""
     return bins.select(
@@ -137,74 +103,52 @@ def bin_one_hot(bins: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- standardising
 
 
-def _moments(df: DataFrame, group: str | None, value: str) -> dict:
-    agg = [F.avg(value).alias("m"), F.stddev_pop(value).alias("s")]
-    if group is None:
-        r = df.agg(*agg).collect()[0]
-        return {None: (r["m"], r["s"])}
-    rows = collect_bounded(df.groupBy(group).agg(*agg), VOCABULARY_LIMIT, f"{group} moments")
-    return {r[group]: (r["m"], r["s"]) for r in rows}
-
-
 def _zscore(x, m, s):
-    if m is None or s is None or s == 0:
-        return F.lit(0.0)
-    return (x - F.lit(m)) / F.lit(s)
+    return F.when(s == 0, F.lit(0.0)).otherwise((x - m) / s)
 
 
 def user_genre_zscore(means: DataFrame) -> DataFrame:
     """Standardises each avg_rating_ feature over all its rows (zeros included); 0 for a constant feature."""
-    moments = _moments(means, "feature", "avg_rating")
-    expr = F.lit(0.0)
-    zero = [f for f, (m, s) in moments.items() if not s]
-    if moments:
-        m_map = F.create_map(*[x for f, (m, s) in moments.items() for x in (F.lit(f), F.lit(float(m or 0.0)))])
-        s_map = F.create_map(*[x for f, (m, s) in moments.items() for x in (F.lit(f), F.lit(float(s or 0.0)))])
-        m_col = F.try_element_at(m_map, F.col("feature"))
-        s_col = F.try_element_at(s_map, F.col("feature"))
-        expr = F.when(F.col("feature").isin(zero), F.lit(0.0)).otherwise((F.col("avg_rating") - m_col) / s_col)
-    return means.select("user_id", "feature", expr.alias("value"))
+    moments = stored(means.groupBy("feature").agg(F.avg("avg_rating").alias("m"), F.stddev_pop("avg_rating").alias("s")), "genre-moments")
+    return means.join(moments, "feature").select("user_id", "feature", _zscore(F.col("avg_rating"), F.col("m"), F.col("s")).alias("value"))
 
 
 def movie_rating_zscore(movie_stats: DataFrame) -> DataFrame:
     """Standardises movie means over every rated movie id, each weighted equally."""
-    m, s = _moments(movie_stats, None, "avg_rating")[None]
-    return movie_stats.select("movie_id", _zscore(F.col("avg_rating"), m, s).alias("avg_rating_z"))
+    m, s = movie_stats.agg(F.avg("avg_rating"), F.stddev_pop("avg_rating")).first()
+    return movie_stats.select("movie_id", _zscore(F.col("avg_rating"), F.lit(m), F.lit(s)).alias("avg_rating_z"))
 
 
 # ------------------------------------------------------------ top-genre slots
 
 
-def ranked_supported_genres(stats: DataFrame, supported: list[str], slots: int = 3) -> DataFrame:
+def ranked_supported_genres(stats: DataFrame, supported: DataFrame, slots: int = 3) -> DataFrame:
     """(user_id, top) where top is the user's first ``slots`` supported labels.
 
     Labels rank by the user's count (0 when none), descending, then by label. The
     ranking sorts a per-user array whose length is the supported vocabulary.
     """
-    keep = F.col("genre").isin(supported) if supported else F.lit(False)
-    per_user = stats.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.when(keep, F.struct("genre", "count")))).alias("m")
-    )
+    per_user = stats.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("genre", "count"))).alias("m"))
     ranked = F.array_sort(
         F.transform(
-            labels_literal(supported),
+            "labels",
             lambda g: F.struct(
                 (-F.coalesce(F.try_element_at(F.col("m"), g), F.lit(0)).cast("bigint")).alias("neg"),
                 g.alias("genre"),
             ),
         )
     )
-    return per_user.select("user_id", F.slice(ranked, 1, slots).alias("top"))
+    return with_labels(per_user, supported).select("user_id", F.slice(ranked, 1, slots).alias("top"))
 
 
-def user_top_genres(stats: DataFrame, supported: list[str], slots: int = 3) -> DataFrame:
+def user_top_genres(stats: DataFrame, supported: DataFrame, slots: int = 3) -> DataFrame:
     """(user_id, slot, genre) for the user's top supported labels; missing slots have no row."""
     return ranked_supported_genres(stats, supported, slots).select(
         "user_id", F.posexplode("top").alias("p", "g")
     ).select("user_id", (F.col("p") + 1).cast("int").alias("slot"), F.col("g.genre").alias("genre"))
 
 
-def top_genre_one_hot(stats: DataFrame, supported: list[str], slots: int = 3) -> DataFrame:
+def top_genre_one_hot(stats: DataFrame, supported: DataFrame, slots: int = 3) -> DataFrame:
     """'top_genre_<slot>_<label>' per user and slot, or 'top_genre_<slot>_unknown' for an empty slot."""
     ranked = ranked_supported_genres(stats, supported, slots)
     slot = F.explode(F.sequence(F.lit(1), F.lit(slots))).alias("slot")
@@ -223,11 +167,10 @@ def top_genre_one_hot(stats: DataFrame, supported: list[str], slots: int = 3) ->
 # ------------------------------------------------------------- item transforms
 
 
-def genre_multi_hot(current: DataFrame, supported: list[str]) -> DataFrame:
+def genre_multi_hot(current: DataFrame, supported: DataFrame) -> DataFrame:
     """'genre_<label>' = 1.0 for every supported label a catalogue movie carries."""
     labels = current.select("movie_id", F.explode(parse.split_labels(F.col("genres"))).alias("genre"))
-    keep = F.col("genre").isin(supported) if supported else F.lit(False)
-    return labels.where(keep).select(
+    return labels.join(supported, "genre", "left_semi").select(
         "movie_id", F.concat(F.lit("genre_"), F.col("genre")).alias("feature"), F.lit(1.0).alias("value")
     )
 
@@ -246,23 +189,21 @@ def popularity_threshold(movie_stats: DataFrame, q: float = 0.9, approximate: bo
     """The q-quantile of ln(1 + num_ratings) over rated ids, as a Spark expression.
 
     ln(1 + n) is increasing in n, so the exact quantile is found on the integer
-    counts by radix selection and interpolated with Spark's own log1p, which keeps
+    counts and interpolated with Spark's own log1p, which keeps
     the comparison with each movie's value exact.
     """
     if approximate:
         t = movie_stats.agg(F.percentile_approx(F.log1p("num_ratings"), q, 10000).alias("t")).collect()[0]["t"]
         return F.lit(t)
-    n = movie_stats.count()
-    if n == 0:
+    place = F.lit(q) * (F.col("n") - 1)
+    counts = movie_stats.select(F.lit(0).alias("g"), F.col("num_ratings").alias("k"))
+    found = keys_at_ranks(counts, [q], F.array(F.floor(place), F.ceil(place))).first()
+    if found is None:
         return F.lit(0.0)
-    pos = q * (n - 1)
-    lo_r, hi_r = math.floor(pos), math.ceil(pos)
-    keys = select_ranks(
-        movie_stats.select(F.lit("x").alias("g"), "num_ratings"), "g", "num_ratings", None, {"x": sorted({lo_r, hi_r})}
-    )
-    lo = F.log1p(F.lit(keys[("x", lo_r)]).cast("double"))
-    hi = F.log1p(F.lit(keys[("x", hi_r)]).cast("double"))
-    frac = pos - lo_r
+    keys, pos = found["keys"], q * (found["n"] - 1)
+    lo = F.log1p(F.lit(keys[math.floor(pos)]).cast("double"))
+    hi = F.log1p(F.lit(keys[math.ceil(pos)]).cast("double"))
+    frac = pos - math.floor(pos)
     return lo if frac == 0 else lo + (hi - lo) * F.lit(frac)
 
 

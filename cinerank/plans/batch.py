@@ -12,10 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import diagnostics, indexing, joins, reports, scoring, stats, transforms
+from cinerank.operators import diagnostics, features, indexing, joins, reports, scoring, stats, transforms
 from cinerank.plans.workload import Workload
 from cinerank.sources import catalog, csv_files, quarantine, ratings, tables
-from cinerank.sources.storage import add_version, read_latest, shared_path
+from cinerank.sources.storage import add_version, read_latest, shared_path, stored
 
 
 # ------------------------------------------------------------------ loading
@@ -243,8 +243,7 @@ def top_genre_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def genre_multi_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Workload(spark, base_dir)
-    supported = sorted(r["genre"] for r in stats.genre_movie_support(w.current).collect())
-    return transforms.genre_multi_hot(w.current, supported)
+    return transforms.genre_multi_hot(w.current, w.supported_movie_genres)
 
 
 def movie_rating_zscore(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,6 +329,30 @@ def recommend_top_k(spark: SparkSession, base_dir: str, k: int = 10) -> DataFram
     return scoring.recommend_top_k(reps, w.interactions, k)
 
 
+def held_out_recommendations(spark: SparkSession, base_dir: str, k: int = 10, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Recommendations made from the training part, marked where the user rated the movie in the test part."""
+    ratings_ = Workload(spark, base_dir).ratings
+    in_test = indexing.in_test_part(ratings_, test_size, seed)
+    train = Workload(spark, base_dir, ratings_override=stored(ratings_.where(~in_test), "training-part"))
+    return scoring.flag_held_out(scoring.recommend_top_k(train.representations, train.interactions, k), ratings_.where(in_test))
+
+
+def cold_start_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The best catalogued movies that nobody has rated yet, for every user, from the movies' features alone."""
+    w = Workload(spark, base_dir)
+    unrated = features.unrated_items(w.current, w.index)
+    cells = features.unrated_item_cells(unrated, w.item_feature_set.features, w.indexed_item_values, w.vocabulary)
+    movies = scoring.representations(cells, w.vocabulary, w.model, unrated)
+    reps = stored(w.representations.where("side = 'user'").unionByName(movies), "unrated-movies")
+    return scoring.recommend_top_k(reps, w.interactions.limit(0), k)
+
+
+def similar_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The movies most like each movie under the stored model."""
+    w = Workload(spark, base_dir)
+    return scoring.similar_movies(w.representations, w.current, k)
+
+
 def _user_metrics(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     w = Workload(spark, base_dir)
     reps = scoring.representations(w.matrices, w.vocabulary, w.model, w.index).persist()

@@ -50,8 +50,8 @@ def train_ranker(spark: SparkSession, base_dir: str, output_dir: str | None = No
 def train_epoch_loss(spark: SparkSession, base_dir: str, epochs: int = 35, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Mean ranking loss and violation rate of every epoch, trained on the training part of the split."""
     full = Workload(spark, base_dir)
-    train = indexing.train_test_split(full.ratings, test_size, seed).where(F.col("split") == "train").select("line_no")
-    w = Workload(spark, base_dir, ratings_override=stored(full.ratings.join(train, "line_no"), "training-part"))
+    train = full.ratings.where(~indexing.in_test_part(full.ratings, test_size, seed))
+    w = Workload(spark, base_dir, ratings_override=stored(train, "training-part"))
     _, history = training.fit_ranker(w.interactions, w.matrices, w.vocabulary, epochs=epochs, seed=seed)
     return spark.createDataFrame(history, "epoch int, positives long, mean_loss double, violation_rate double")
 
@@ -82,9 +82,8 @@ def train_and_evaluate(
     """
     out = output_dir or _output_dir(spark, "training")
     full = Workload(spark, base_dir)
-    split = indexing.train_test_split(full.ratings, test_size, seed).persist()
-    train_ratings = full.ratings.join(split.where(F.col("split") == "train").select("line_no"), "line_no").persist()
-    test_ratings = full.ratings.join(split.where(F.col("split") == "test").select("line_no"), "line_no").persist()
+    in_test = indexing.in_test_part(full.ratings, test_size, seed)
+    train_ratings, test_ratings = (stored(full.ratings.where(part), "split-part") for part in (~in_test, in_test))
 
     w = Workload(spark, base_dir, ratings_override=train_ratings)
     model = save_model(training.train_ranker(w.interactions, w.matrices, w.vocabulary, epochs=epochs, seed=seed), f"{out}/model")

@@ -14,8 +14,9 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.operators import features, indexing, joins, stats, transforms
+from cinerank.operators import features, indexing, joins, scoring, stats, transforms
 from cinerank.sources import catalog, ratings, tables, viewers
+from cinerank.sources.storage import stored
 
 
 class Workload:
@@ -92,20 +93,20 @@ class Workload:
         return self._keep(stats.user_genre_stats(self.genres))
 
     @cached_property
-    def genre_labels(self) -> list:
-        return stats.label_vocabulary(self.user_genre_stats)
+    def genre_labels(self) -> DataFrame:
+        return stored(self.user_genre_stats.select("genre").distinct(), "genre-labels")
 
     @cached_property
     def movie_stats(self) -> DataFrame:
         return self._keep(stats.movie_stats(self.ratings))
 
     @cached_property
-    def supported_user_genres(self) -> list:
-        return sorted(r["genre"] for r in stats.genre_user_support(self.user_genre_stats, self.min_genre_users).collect())
+    def supported_user_genres(self) -> DataFrame:
+        return stored(stats.genre_user_support(self.user_genre_stats, self.min_genre_users).select("genre"), "user-genres")
 
     @cached_property
-    def supported_movie_genres(self) -> list:
-        return sorted(r["genre"] for r in stats.genre_movie_support(self.current, self.min_genre_movies).collect())
+    def supported_movie_genres(self) -> DataFrame:
+        return stored(stats.genre_movie_support(self.current, self.min_genre_movies).select("genre"), "movie-genres")
 
     @cached_property
     def user_genre_counts(self) -> DataFrame:
@@ -137,7 +138,7 @@ class Workload:
 
     @cached_property
     def item_raw(self) -> DataFrame:
-        return self._keep(features.item_raw_statistics(self.ratings, self.approximate, self.movie_stats))
+        return self._keep(features.item_raw_statistics(self.movie_stats, self.approximate))
 
     @cached_property
     def index(self) -> DataFrame:
@@ -147,14 +148,21 @@ class Workload:
     def interactions(self) -> DataFrame:
         return self._keep(indexing.interactions(self.ratings, self.index))
 
+    @cached_property
+    def indexed_item_values(self) -> DataFrame:
+        return features.indexed_item_values(self.index, self.current, self.item_raw)
+
     @cached_property
     def scaled_items(self) -> DataFrame:
-        values = features.indexed_item_values(self.index, self.current, self.item_raw)
-        return transforms.minmax_scale(values)
+        return transforms.minmax_scale(self.indexed_item_values)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return self._keep(features.feature_vocabulary(self.spark, self.user_feature_set, self.item_feature_set))
+        return stored(features.feature_vocabulary(self.spark, self.user_feature_set, self.item_feature_set), "vocabulary")
+
+    @cached_property
+    def representations(self) -> DataFrame:
+        return self._keep(scoring.representations(self.matrices, self.vocabulary, self.model, self.index))
 
     @cached_property
     def matrices(self) -> DataFrame:
