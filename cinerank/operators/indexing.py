@@ -72,6 +72,24 @@ def in_test_part(ratings: DataFrame, test_size: float = 0.2, seed: int = 42) ->
     return (_split_key(seed) < cut) | ((_split_key(seed) == cut) & (F.col("line_no") <= last_line))
 
 
+def in_newest_part(ratings: DataFrame, share: float = 0.2) -> Column:
+    """Whether a line (line_no, rated_at) is among the newest ceil(share * n).
+
+    Lines without an event time are the oldest; equal times are ordered by line number.
+    """
+    age = F.coalesce(F.unix_seconds("rated_at"), F.lit(-(2**62)))
+    lines = ratings.select("line_no", age.alias("key"))
+    n = lines.count()
+    k = math.ceil(share * n)
+    if k == 0:
+        return F.lit(False)
+    cut = key_at_rank(lines, "key", n - k, n)
+    tied, newer = lines.where(F.col("key") == cut), lines.where(F.col("key") > cut).count()
+    size = tied.count()
+    first_line = key_at_rank(tied, "line_no", size - (k - newer), size)
+    return (age > cut) | ((age == cut) & (F.col("line_no") >= first_line))
+
+
 def train_test_split(ratings: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """(line_no, split) with split 'test' or 'train' (see :func:`in_test_part`)."""
     return ratings.select("line_no", F.when(in_test_part(ratings, test_size, seed), "test").otherwise("train").alias("split"))

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinerank.functions import parse
 from cinerank.operators import diagnostics, indexing, scoring, training
 from cinerank.operators.ordering import ensure_checkpoint_dir
 from cinerank.plans.workload import Workload
+from cinerank.sources import ratings, tables
 from cinerank.sources.storage import stored
 
 METRICS_SCHEMA = T.StructType(
@@ -99,6 +101,32 @@ def train_and_evaluate(
     return result
 
 
+def backtest_by_time(spark: SparkSession, base_dir: str, epochs: int = 35, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Trains on the older ratings and compares the ranker on the newest ones with plain popularity.
+
+    Returns (metric, users, popularity, ranker) for precision_at_5 and auc; popularity ranks
+    movies by their number of training lines. Both are null when no test line can be scored.
+    """
+    lines = ratings.accepted_lines(tables.read_rating_rows(spark, base_dir), "rated_at")
+    lines = stored(lines.withColumn("rated_at", parse.event_time(F.col("rated_at"))), "timed-ratings")
+    newest = indexing.in_newest_part(lines, test_size)
+    w = Workload(spark, base_dir, ratings_override=stored(lines.where(~newest).drop("rated_at"), "older-ratings"))
+    fitted = training.train_ranker(w.interactions, w.matrices, w.vocabulary, epochs=epochs, seed=seed)
+    ranker = stored(scoring.representations(w.matrices, w.vocabulary, fitted, w.index), "representations")
+    counts = w.interactions.groupBy(F.lit("item").alias("side"), F.col("item_idx").alias("idx")).agg(F.count(F.lit(1)).alias("lines"))
+    popularity = ranker.select("side", "id", "idx").join(counts, ["side", "idx"], "left").select(
+        "side", "id", "idx", F.coalesce("lines", F.lit(0)).cast("double").alias("bias"), F.array(F.lit(0.0)).alias("embedding"))
+    test = stored(indexing.interactions(lines.where(newest), w.index), "newest-interactions")
+
+    found = []
+    for reps in (popularity, ranker):
+        per_user = stored(scoring.user_metrics(reps, test), "user-metrics")
+        found.append((scoring.precision_at_k(per_user).first(), scoring.auc(per_user).first()))
+    rows = [(name, plain["users"], plain[column], trained[column])
+            for name, column, plain, trained in zip(("precision_at_5", "auc"), ("precision_at_k", "auc"), *found)]
+    return spark.createDataFrame(rows, "metric string, users long, popularity double, ranker double")
+
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("section", T.StringType()),

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators import training
+from cinerank.operators import indexing, training
 from cinerank.plans import model
 from cinerank.plans.workload import Workload
 
@@ -57,3 +57,18 @@ def test_negatives_from_a_small_sample_of_movies(spark, tiny):
     assert all(math.isfinite(r["bias"]) and all(map(math.isfinite, r["embedding"])) for r in rows)
     assert [h[0] for h in history] == list(range(1, 7)) and {h[1] for h in history} == {w.interactions.count()}
     assert history[-1][2] < history[0][2] and all(0 <= h[3] <= 1 for h in history)
+
+
+def test_newest_lines_by_time_then_number(spark):
+    rows = [(i, t) for i, t in enumerate([50, None, 20, 50, 50, None, 70, 10, 50, 30])]
+    lines = spark.createDataFrame(rows, "line_no long, seconds long").withColumn("rated_at", F.timestamp_seconds("seconds"))
+    expected = sorted(rows, key=lambda r: (r[1] or -1, r[0]), reverse=True)
+    for share, k in ((0.0, 0), (0.25, 3), (0.5, 5), (0.9, 9), (1.0, 10)):
+        newest = lines.where(indexing.in_newest_part(lines, share)).collect()
+        assert {r["line_no"] for r in newest} == {r[0] for r in expected[:k]}
+
+
+def test_backtest_on_the_newest_ratings(spark, tiny):
+    found = {r["metric"]: r for r in model.backtest_by_time(spark, tiny, epochs=8).collect()}
+    assert set(found) == {"precision_at_5", "auc"} and all(r["users"] > 0 for r in found.values())
+    assert found["auc"]["ranker"] > 0.5 and found["auc"]["popularity"] > 0.5
