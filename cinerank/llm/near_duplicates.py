@@ -6,15 +6,20 @@ their occurrence number. Two documents are linked when a banded alignment of the
 shingles matches, in order, at least 0.8 of all shingles that either has; classes are
 the connected components of the links.
 
-Steps, each bounded by the input and safe for a group that holds much of it:
+Steps:
 
 1. Documents with the same words collapse to the one with the smallest id.
 2. Every sketch entry is the pair of smallest labelled shingles under one hash, in
-   text order. Documents that share an entry form a bucket. Each member is compared
-   with the bucket's smallest id and with the smallest id of the part of the bucket
-   that also shares the next entry, so candidates grow with the documents, never with
-   the square of a bucket.
-3. The alignment decides; links are merged into components by repeated joins.
+   text order. Documents that share an entry form a bucket.
+3. Each member of a bucket is aligned with the bucket's shortest text, its hub, and linked
+   if they match. If some do not, the members are dealt into smaller buckets by shingles
+   drawn from those that the hub lacks, and so on until no bucket holds an unmatched member.
+   A text is in at most SKETCHES * DRAWS buckets at a time, so no round lists all pairs.
+4. Links are merged into components by repeated joins.
+
+Of two near copies, at least one of which does not match a hub that is no longer than
+either, both have a shingle that the hub lacks. So what many texts share cannot hide them,
+and each bucket they share is another chance to draw the same shingle for both.
 
 Documents without words (null, empty, punctuation only) are alone in their class,
 unless the same non-empty text occurs again. Repeated ids count as one document.
@@ -36,6 +41,8 @@ from cinerank.sources.storage import stored
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 16
+#: New buckets for each bucket of a text when its members are dealt out for the first time; later one each.
+DRAWS = 4
 SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * ODD)
 
 
@@ -144,35 +151,67 @@ def matched_in_order(a: np.ndarray, b: np.ndarray, band: int) -> int:
     return head + tail + passed + (2 * band + 1 - level.bit_count())
 
 
-def _similar(first: pa.Array, second: pa.Array) -> np.ndarray:
-    """Whether each pair of texts matches in at least SIMILARITY of its shingles."""
+def _compare(first: pa.Array, second: pa.Array, buckets: pa.Array, draws: int) -> list[pa.Array]:
+    """Per pair of texts: the first one's shingle count, whether they match, and the first one's next buckets.
+
+    Each of the pair's buckets leads to ``draws`` new ones, named by the smallest shingle
+    under a hash of their own among those that only the first text has.
+    """
     sides = []
     for column in (first, second):
         data, offsets = flat(column)
         parts = [shingles(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]) for a, b in blocks(offsets)]
         sides.append([h[at[i]:at[i + 1]] for h, at in parts for i in range(len(at) - 1)])
-    out = np.zeros(len(first), bool)
+    same, dealt = np.zeros(len(first), bool), []
     for i, (a, b) in enumerate(zip(*sides)):
         total = len(a) + len(b)
-        needed = SIMILARITY / (1 + SIMILARITY) * total
-        if min(len(a), len(b)) >= needed - 1e-9:
-            out[i] = matched_in_order(a, b, int(total - 2 * needed) + 1) >= needed - 1e-9
-    return out
-
-
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (id, hub), hub < id, of texts that share a sketch entry and are close enough in length."""
-    follow = F.concat(F.slice("sketch", 2, SKETCHES - 1), F.slice("sketch", 1, 1))
-    entries = texts.where("shingles > 0").select(
-        "id", F.col("shingles").cast("int").alias("shingles"), F.inline(F.arrays_zip(F.col("sketch").alias("value"), follow.alias("next"))))
-    pairs = None
-    for keys in (["value"], ["value", "next"]):
-        hubs = (entries.groupBy(*keys).agg(F.min(F.struct("id", "shingles")).alias("hub"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").drop("n"))
-        found = entries.join(hubs, keys).where("id > hub.id").select("id", F.col("hub.id").alias("hub"), "shingles", F.col("hub.shingles").alias("others"))
-        pairs = found if pairs is None else pairs.union(found)
-    near = F.least("shingles", "others") >= SIMILARITY * F.greatest("shingles", "others")
-    return pairs.where(near).select("id", "hub").distinct()
+        needed = SIMILARITY / (1 + SIMILARITY) * total - 1e-9
+        rows = np.repeat([0, 1], [len(a), len(b)])
+        labelled = _label_repeats(np.concatenate([a, b]), rows)
+        lacking = np.setdiff1d(labelled[:len(a)], labelled[len(a):])
+        if len(a) - len(lacking) >= needed:
+            same[i] = matched_in_order(a, b, int(total - 2 * needed) + 1) >= needed
+            # The same shingles in another order differ in their sketches.
+            own, other = order_sketches(np.concatenate([a, b]), np.array([0, len(a), total])).view(np.uint64)
+            lacking = np.concatenate([lacking, np.setdiff1d(own, other)])
+        seeds = mix(np.add.outer(buckets[i].values.to_numpy().view(np.uint64), np.arange(draws, dtype=np.uint64) * ODD).ravel())
+        dealt.append(np.array([mix(lacking ^ seed).min() ^ seed for seed in seeds if len(lacking)], np.uint64))
+    ends = np.cumsum([0, *map(len, dealt)])
+    return [pa.array([len(a) for a in sides[0]], pa.int32()), pa.array(same),
+            list_array(np.concatenate([np.zeros(0, np.uint64), *dealt]).view(np.int64), ends)]
+
+
+def _pairs_with_hubs(members: DataFrame) -> DataFrame:
+    """Pairs (id, hub, buckets) of the members (bucket, id, shingles, same) of a bucket with its shortest text, unless all are linked already."""
+    hubs = (members.groupBy("bucket").agg(F.min(F.struct("shingles", "id")).alias("least"), F.count(F.lit(1)).alias("n"), F.bool_and("same").alias("linked"))
+            .where("n > 1 and not linked").select("bucket", F.col("least.id").alias("hub")))
+    return members.join(hubs, "bucket").where("id != hub").groupBy("id", "hub").agg(F.collect_set("bucket").alias("buckets"))
+
+
+def _links(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Links (id, hub), hub < id, between near copies among ``firsts``."""
+
+    def compare(draws):
+        def run(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), batch.column("hub"), *_compare(*(batch.column(n) for n in ("text", "other", "buckets")), draws)],
+                    names=["id", "hub", "shingles", "same", "dealt"])
+        return run
+
+    members = firsts.where("shingles > 0").select(F.explode("sketch").alias("bucket"), "id", F.col("shingles").cast("int").alias("shingles"), F.lit(False).alias("same"))
+    pairs, links, draws = stored(_pairs_with_hubs(members), "candidates"), None, DRAWS
+    while links is None or not pairs.isEmpty():
+        # Members of later buckets are among those of earlier ones.
+        texts = stored(possibly_in(texts, pairs.select("id").union(pairs.select("hub"))), "paired-texts")
+        left = pairs.join(texts, "id").select("id", "hub", "buckets", "text")
+        both = left.join(texts.select(F.col("id").alias("hub"), F.col("text").alias("other")), "hub")
+        compared = stored(both.select("id", "hub", "buckets", "text", "other").mapInArrow(
+            compare(draws), "id long, hub long, shingles int, same boolean, dealt array<long>"), "compared")
+        found = compared.where("same").select(F.greatest("id", "hub").alias("id"), F.least("id", "hub").alias("hub"))
+        links, draws = found if links is None else links.union(found), 1
+        pairs = stored(_pairs_with_hubs(compared.select(F.explode("dealt").alias("bucket"), "id", "shingles", "same")), "candidates")
+    return links.distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -183,19 +222,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     prints = stored(map_text(texts, _fingerprints, fields), "fingerprints")
     copies = prints.where("high is not null").groupBy("high", "low").agg(F.min("id").alias("first"))
     firsts = prints.join(copies, ["high", "low"]).where("id = first").dropDuplicates(["id"])
-    pairs = stored(_candidates(firsts), "candidates")
-
-    paired = possibly_in(texts, pairs.select("id").union(pairs.select("hub")))
-    left = pairs.join(paired, "id").select("id", "hub", "text")
-    both = left.join(paired.select(F.col("id").alias("hub"), F.col("text").alias("other")), "hub")
-
-    def verify(batches):
-        for batch in batches:
-            same = pa.array(_similar(batch.column("text"), batch.column("other")))
-            yield batch.select(["id", "hub"]).filter(same)
-
-    links = both.select("id", "hub", "text", "other").mapInArrow(verify, "id long, hub long")
-    merged = connected_components(links.distinct())
+    merged = connected_components(_links(texts, firsts))
     classes = stored(copies.join(merged, copies["first"] == merged["node"], "left").select(
         "high", "low", F.coalesce("component", "first").alias("class_id")), "classes")
     known = prints.select("id", "high", "low").join(classes, ["high", "low"], "left")

@@ -57,6 +57,22 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert {classes[i] for i in range(11, 51)} == {11}
 
 
+def test_near_copies_are_found_among_texts_that_share_a_long_passage(spark):
+    """Made-up words: every text of a group has the group's passage, but only the last two are near copies."""
+    def words(name, n):
+        return [f"{name}w{i}" for i in range(n)]
+
+    texts, pairs = [], []
+    for group in range(20):
+        passage = words(f"g{group}", 176)
+        texts += [" ".join(passage + words(f"g{group}t{i}", 28)) for i in range(100)]
+        texts += [" ".join(passage + words(f"g{group}pair", 14) + words(f"g{group}{end}", 14)) for end in ("left", "right")]
+        pairs.append((len(texts) - 2, len(texts) - 1))
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(documents(spark, texts)).collect()}
+    assert [p for p in pairs if classes[p[0]] != classes[p[1]]] == []
+    assert len(set(classes.values())) == len(texts) - len(pairs)
+
+
 @pytest.mark.parametrize("block", [1, 100_000])
 def test_benchmark_windows(spark, block):
     items = spark.createDataFrame([(7, "The quick one, two three four five six seven eight nine ten"), (8, "Only three words")], "item_id long, text string")
