@@ -33,7 +33,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 DIGITS = re.compile(r"[0-9]+")
-VALUE_TAIL = re.compile(r"[A-Za-z0-9_./+-]{0,200}")
+VALUE_TAIL = re.compile(r"[A-Za-z0-9_./+-]*+")
 VALUE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_./+-"
 LABEL = re.compile(r"([^\W\d_]+)[ \t]*([:=#]+)[ \t]*[\"'(]?$")
 
@@ -80,7 +80,7 @@ def labelled_values(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[
     for m in DIGITS.finditer(text):
         if m.start() < free:
             continue
-        near = text[max(free, m.start() - 200):m.start()]
+        near = text[free:m.start()]
         start = m.start() - len(near) + len(near.rstrip(VALUE))
         free = VALUE_TAIL.match(text, m.end()).end()
         label = LABEL.search(text[max(0, start - 40):start])

@@ -107,6 +107,13 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert masked[12:] == ["see host: <ip> today", "version 10-77-3x", None]
 
 
+def test_long_identifiers_are_masked_whole(spark):
+    # Made-up keys, not real credentials.
+    keys = [f"{k}abcdef" * 5 for k in range(10, 22)] + ["7" + "x" * 603, "y" * 300 + "7" + "z" * 300]
+    masked = personal_data.mask_personal_data(documents(spark, [f'token = "{key}" end' for key in keys])).collect()
+    assert {r["text"] for r in masked} == {'token = "<secret>" end'}
+
+
 def test_tokens_equal_the_reference_encoder(spark):
     vocabulary = sentencepiece.default_vocabulary()
     reference = library.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], sentencepiece.MODEL_FILE))
