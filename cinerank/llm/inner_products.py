@@ -74,8 +74,8 @@ def sorted_blocks(vectors: DataFrame, k: int) -> DataFrame:
 
 def fit_rotation(blocks: DataFrame, width: int) -> tuple[np.ndarray, int]:
     """An orthogonal matrix fitted to one block, and how many of its dimensions hold most of a vector's length."""
-    own, block = blocks.where("first").select("width", "block").first()
-    sample = np.frombuffer(block, np.int64).reshape(-1, own).astype(np.float64)
+    own, ids, block = blocks.where("first").select("width", "ids", "block").first()
+    sample = np.frombuffer(block, np.int64).reshape(len(ids) // 8, own).astype(np.float64)
     _, sizes, rotation = np.linalg.svd(np.pad(sample, ((0, 0), (0, width - own))), full_matrices=True)
     share = np.cumsum(sizes**2) / max(float(sizes @ sizes), 1e-300)
     return rotation.T, min(int(np.searchsorted(share, LEADING_SHARE)) + 1, width)
@@ -115,8 +115,8 @@ def search(blocks: DataFrame, shared: Broadcast, width: int, k: int) -> DataFram
         lengths = np.linalg.norm(queries.astype(np.float64), axis=1)
         for batch in batches:
             for own, ids, block in zip(*(batch.column(c).to_pylist() for c in ("width", "ids", "block"))):
-                ids, x = np.frombuffer(ids, np.int64), np.frombuffer(block, np.int64).reshape(-1, own)
-                x = np.pad(x, ((0, 0), (0, width - own)))
+                ids = np.frombuffer(ids, np.int64)
+                x = np.pad(np.frombuffer(block, np.int64).reshape(len(ids), own), ((0, 0), (0, width - own)))
                 longest = float(np.linalg.norm(x[0].astype(np.float64)))
                 slack = (2e-7 * (width + 2) * longest + 1e-9) * lengths
                 open_ = np.flatnonzero(lengths * longest + slack >= best.to_beat)

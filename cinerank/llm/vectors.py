@@ -44,7 +44,7 @@ def as_matrix(column: pa.Array, width: int) -> np.ndarray:
     data, offsets = flat(column)
     components, counts = data.view(np.int64), np.diff(offsets) // 8
     if (counts == width).all():
-        return components.reshape(-1, width)
+        return components.reshape(len(column), width)
     matrix = np.zeros((len(column), width), np.int64)
     matrix[np.arange(width) < counts[:, None]] = components
     return matrix

@@ -70,14 +70,14 @@ def summed(blocks: DataFrame, width: int, compute: Callable[[np.ndarray], np.nda
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            for own, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                rows = np.frombuffer(block, np.int64).reshape(-1, own)
+            for n, own, block in zip(*(column.to_pylist() for column in batch.columns)):
+                rows = np.frombuffer(block, np.int64).reshape(n, own)
                 part = compute(np.pad(rows, ((0, 0), (0, width - own))) if own < width else rows)
                 total = part if total is None else total + part
         if total is not None:
             yield pa.RecordBatch.from_pydict({"place": np.arange(total.size), "value": total.ravel()})
 
-    sums = blocks.select("width", "block").mapInArrow(run, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    sums = blocks.select("n", "width", "block").mapInArrow(run, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
     return sums.sort_values("place")["value"].to_numpy()
 
 
