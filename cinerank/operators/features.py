@@ -190,6 +190,12 @@ def feature_matrices(
     return user_cells.unionByName(item_cells).where(F.col("value") != 0)
 
 
+def packed_cells(matrices: DataFrame) -> DataFrame:
+    """(side, row_idx, f, v): the features of each matrix row, in their order, and their values."""
+    packed = matrices.groupBy("side", "row_idx").agg(F.array_sort(F.collect_list(F.struct("feature_idx", "value"))).alias("cells"))
+    return packed.select("side", "row_idx", F.col("cells.feature_idx").alias("f"), F.col("cells.value").alias("v"))
+
+
 def unrated_items(current: DataFrame, index: DataFrame) -> DataFrame:
     """(kind, id, idx) of the catalogued movies that no rating names, numbered from 0 in order of their ids' hashes."""
     rated = index_of(index, "movie", "movie_id", "idx")

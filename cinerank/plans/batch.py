@@ -315,18 +315,16 @@ def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def representations(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = Workload(spark, base_dir)
-    return scoring.representations(w.matrices, w.vocabulary, w.model, w.index)
+    return Workload(spark, base_dir).representations
 
 
 def rank_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scoring.rank_items(representations(spark, base_dir).persist())
+    return scoring.rank_items(representations(spark, base_dir))
 
 
 def recommend_top_k(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     w = Workload(spark, base_dir)
-    reps = scoring.representations(w.matrices, w.vocabulary, w.model, w.index).persist()
-    return scoring.recommend_top_k(reps, w.interactions, k)
+    return scoring.recommend_top_k(w.representations, w.interactions, k)
 
 
 def held_out_recommendations(spark: SparkSession, base_dir: str, k: int = 10, test_size: float = 0.2, seed: int = 42) -> DataFrame:
@@ -353,18 +351,14 @@ def similar_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     return scoring.similar_movies(w.representations, w.current, k)
 
 
-def _user_metrics(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    w = Workload(spark, base_dir)
-    reps = scoring.representations(w.matrices, w.vocabulary, w.model, w.index).persist()
-    return scoring.user_metrics(reps, w.interactions, k)
-
-
 def precision_at_k(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    return scoring.precision_at_k(_user_metrics(spark, base_dir, k))
+    w = Workload(spark, base_dir)
+    return scoring.precision_at_k(scoring.precision_per_user(w.representations, w.interactions, k))
 
 
 def auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scoring.auc(_user_metrics(spark, base_dir))
+    w = Workload(spark, base_dir)
+    return scoring.auc(scoring.auc_per_user(w.representations, w.interactions))
 
 
 def top_feature_weights(spark: SparkSession, base_dir: str, top_n: int = 15) -> DataFrame:

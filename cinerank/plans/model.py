@@ -59,10 +59,8 @@ def train_epoch_loss(spark: SparkSession, base_dir: str, epochs: int = 35, test_
 
 
 def evaluate(reps: DataFrame, interactions: DataFrame, split: str, k: int = 5) -> list:
-    per_user = scoring.user_metrics(reps, interactions, k).persist()
-    p = scoring.precision_at_k(per_user).collect()[0]
-    a = scoring.auc(per_user).collect()[0]
-    per_user.unpersist()
+    p = scoring.precision_at_k(scoring.precision_per_user(reps, interactions, k)).first()
+    a = scoring.auc(scoring.auc_per_user(reps, interactions)).first()
     return [
         (split, f"precision_at_{k}", float(p["precision_at_k"] or 0.0), int(p["users"])),
         (split, "auc", float(a["auc"] or 0.0), int(a["users"])),
@@ -120,8 +118,7 @@ def backtest_by_time(spark: SparkSession, base_dir: str, epochs: int = 35, test_
 
     found = []
     for reps in (popularity, ranker):
-        per_user = stored(scoring.user_metrics(reps, test), "user-metrics")
-        found.append((scoring.precision_at_k(per_user).first(), scoring.auc(per_user).first()))
+        found.append((scoring.precision_at_k(scoring.precision_per_user(reps, test)).first(), scoring.auc(scoring.auc_per_user(reps, test)).first()))
     rows = [(name, plain["users"], plain[column], trained[column])
             for name, column, plain, trained in zip(("precision_at_5", "auc"), ("precision_at_k", "auc"), *found)]
     return spark.createDataFrame(rows, "metric string, users long, popularity double, ranker double")

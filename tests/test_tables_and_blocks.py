@@ -75,10 +75,18 @@ def test_small_blocks_give_the_same_ranking(spark, tiny):
     reps = scoring.representations(w.matrices, w.vocabulary, w.model, w.index).persist()
     small = max(1, reps.where("side = 'item'").count() // 3)
     assert rows_of(scoring.recommend_top_k(reps, w.interactions, block_items=small)) == rows_of(scoring.recommend_top_k(reps, w.interactions))
-    one, many = (scoring.user_metrics(reps, w.interactions, block_items=n).toPandas().set_index("user_idx").sort_index() for n in (10**6, small))
-    assert (one["positives"] == many["positives"]).all()
-    assert one["precision"].to_numpy() == pytest.approx(many["precision"].to_numpy())
-    assert one["auc"].to_numpy() == pytest.approx(many["auc"].to_numpy())
+    for metric, column in ((scoring.precision_per_user, "precision"), (scoring.auc_per_user, "auc")):
+        one, many = (metric(reps, w.interactions, block_items=n).toPandas().set_index("user_idx").sort_index() for n in (10**6, small))
+        assert (one["positives"] == many["positives"]).all()
+        assert one[column].to_numpy() == pytest.approx(many[column].to_numpy())
+    assert rows_of(scoring.rank_items(reps, small, small // 2)) == rows_of(scoring.rank_items(reps))
+
+
+def test_parameters_in_small_blocks_give_the_same_vectors(spark, tiny):
+    w = Workload(spark, tiny)
+    one, many = ({(r["side"], r["id"]): [r["bias"], *r["embedding"]] for r in scoring.representations(w.matrices, w.vocabulary, w.model, w.index, block_features=n).collect()}
+                 for n in (10**6, 7))
+    assert one.keys() == many.keys() and all(one[key] == pytest.approx(many[key], abs=1e-12) for key in one)
 
 
 def test_features_by_mean_embedding(spark, tiny):
