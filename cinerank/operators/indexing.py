@@ -66,7 +66,7 @@ def in_test_part(ratings: DataFrame, test_size: float = 0.2, seed: int = 42) ->
     k = math.ceil(test_size * n)
     if k == 0:
         return F.lit(False)
-    cut = key_at_rank(lines, "key", k - 1, n)
+    cut = key_at_rank(lines, "key", k - 1)
     below = lines.where(F.col("key") < cut).count()
     last_line = lines.where(F.col("key") == cut).orderBy("line_no").limit(k - below).agg(F.max("line_no")).first()[0]
     return (_split_key(seed) < cut) | ((_split_key(seed) == cut) & (F.col("line_no") <= last_line))
@@ -83,10 +83,10 @@ def in_newest_part(ratings: DataFrame, share: float = 0.2) -> Column:
     k = math.ceil(share * n)
     if k == 0:
         return F.lit(False)
-    cut = key_at_rank(lines, "key", n - k, n)
+    cut = key_at_rank(lines, "key", n - k)
     tied, newer = lines.where(F.col("key") == cut), lines.where(F.col("key") > cut).count()
     size = tied.count()
-    first_line = key_at_rank(tied, "line_no", size - (k - newer), size)
+    first_line = key_at_rank(tied, "line_no", size - (k - newer))
     return (age > cut) | ((age == cut) & (F.col("line_no") >= first_line))
 
 
@@ -102,7 +102,7 @@ def first_valid_rows(ratings: DataFrame, n: int = 1_000_000) -> DataFrame:
         return ratings
     if n <= 0:
         return ratings.where(F.lit(False))
-    return ratings.where(F.col("line_no") <= key_at_rank(ratings, "line_no", n - 1, total))
+    return ratings.where(F.col("line_no") <= key_at_rank(ratings, "line_no", n - 1))
 
 
 # Reference SQL: first-seen numbering, interaction cells and the first accepted lines.

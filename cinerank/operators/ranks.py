@@ -4,7 +4,8 @@ Quantile bins, the popularity threshold, the seeded split and the first n lines
 the key at a known rank. A sketch first cuts each group just before and after the wanted
 ranks. An exact count per part then tells which part holds which rank, and only the keys
 of those narrow parts are counted and put in order. The sketch decides how much is sorted,
-never what is found.
+never what is found. Of a key that most rows of a group may have, such as the zeros that fill
+a sparse column, only the number is taken.
 """
 
 from __future__ import annotations
@@ -14,23 +15,30 @@ from pyspark.sql import functions as F
 
 from cinerank.sources.storage import stored
 
-MARGIN = 0.001
+# Evenly spaced points of the sketch, and its accuracy: a point is off by at most 1 / ACCURACY of a group.
+POINTS = 500
+ACCURACY = 2500
 
 
-def keys_at_ranks(rows: DataFrame, near: list[float], ranks: Column) -> DataFrame:
+def keys_at_ranks(rows: DataFrame, ranks: Column, smallest: int | None = None) -> DataFrame:
     """(g, n, keys): the size of each group of ``rows`` (g, k) and a map from rank to key.
 
-    ``ranks`` is an array of 0-based ranks, written in terms of the size ``n``, and ``near``
-    says how far through a group they lie, from 0 to 1.
+    ``ranks`` is an array of 0-based ranks, written in terms of the size ``n``. If no key is below
+    ``smallest``, rows with that key are only counted, and neither their ranks nor groups of
+    nothing else are in the result.
     """
-    points = sorted({min(1.0, max(0.0, share + side)) for share in near for side in (-MARGIN, MARGIN)})
-    cuts = stored(rows.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("k", points, 10000).alias("cuts")), "rank-cuts")
-    placed = rows.join(cuts.select("g", "cuts"), "g").select("g", "k", F.size(F.filter("cuts", lambda cut: cut < F.col("k"))).alias("part"))
-
-    # A group has at most len(points) + 1 parts, so this window is small.
+    searched = F.lit(True) if smallest is None else F.col("k") > smallest
+    sketch = F.percentile_approx(F.when(searched, F.col("k")), [i / POINTS for i in range(POINTS + 1)], ACCURACY)
+    sizes = rows.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.count_if(~searched).alias("skipped"), sketch.alias("points"))
+    place = lambda r: F.least(F.greatest((r - F.col("skipped")) / (F.col("n") - F.col("skipped")), F.lit(0.0)), F.lit(1.0)) * POINTS
+    near = F.flatten(F.transform(ranks, lambda r: F.array(F.greatest(F.floor(place(r)) - 1, F.lit(0)), F.least(F.ceil(place(r)) + 1, F.lit(POINTS)))))
+    cuts = stored(sizes.where("skipped < n").select("g", "n", "skipped", F.transform(F.array_distinct(near), lambda i: F.get("points", i.cast("int"))).alias("cuts")), "rank-cuts")
+    placed = rows.where(searched).join(cuts.select("g", "cuts"), "g").select("g", "k", F.size(F.filter("cuts", lambda cut: cut < F.col("k"))).alias("part"))
+
+    # A group has at most two parts more than twice the ranks, so this window is small.
     before = Window.partitionBy("g").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = placed.groupBy("g", "part").agg(F.count(F.lit(1)).alias("size")).withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
-    wanted = parts.join(cuts.select("g", "n"), "g").select(
+    wanted = parts.join(cuts.select("g", "n", "skipped"), "g").withColumn("before", F.col("before") + F.col("skipped")).select(
         "g", "part", "n", "before",
         F.filter(F.array_distinct(ranks), lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("size"))).alias("ranks"))
     wanted = stored(wanted.where(F.size("ranks") > 0), "rank-parts")
@@ -42,7 +50,7 @@ def keys_at_ranks(rows: DataFrame, near: list[float], ranks: Column) -> DataFram
     return found.groupBy("g", "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "k"))).alias("keys"))
 
 
-def key_at_rank(df: DataFrame, key: str, rank: int, size: int) -> int:
-    """The key at a 0-based rank of all ``size`` rows."""
+def key_at_rank(df: DataFrame, key: str, rank: int) -> int:
+    """The key at a 0-based rank of all rows."""
     rows = df.select(F.lit(0).alias("g"), F.col(key).alias("k"))
-    return keys_at_ranks(rows, [rank / size], F.array(F.lit(rank).cast("long"))).first()["keys"][rank]
+    return keys_at_ranks(rows, F.array(F.lit(rank).cast("long"))).first()["keys"][rank]

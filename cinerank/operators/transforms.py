@@ -54,8 +54,8 @@ def user_stat_columns(user_stats: DataFrame, genre_counts: DataFrame) -> DataFra
 def exact_quantile_edges(values: DataFrame, probs=QUINTILES) -> DataFrame:
     """(column_name, edges): distinct quantile edges, linearly interpolated and rounded to 10 decimals.
 
-    ``values`` is (column_name, value) with values on a 1e-9 grid, so that they are
-    exact integer keys.
+    ``values`` is (column_name, value) with values from 0 on a 1e-9 grid, so that they are
+    exact integer keys. Zeros are counted and never searched. A column of zeros has no row.
     """
     scale = 10**VALUE_DECIMALS
     keyed = values.select(F.col("column_name").alias("g"), F.round(F.col("value") * scale).cast("bigint").alias("k"))
@@ -63,10 +63,10 @@ def exact_quantile_edges(values: DataFrame, probs=QUINTILES) -> DataFrame:
     ranks = F.flatten(F.transform(places, lambda at: F.array(F.floor(at), F.ceil(at))))
 
     def edge(at):
-        low, high = (F.col("keys")[rank] / scale for rank in (F.floor(at), F.ceil(at)))
+        low, high = (F.coalesce(F.try_element_at("keys", rank), F.lit(0)) / scale for rank in (F.floor(at), F.ceil(at)))
         return F.round(low + (high - low) * (at - F.floor(at)), EDGE_DECIMALS)
 
-    found = keys_at_ranks(keyed, list(probs), ranks)
+    found = keys_at_ranks(keyed, ranks, smallest=0)
     return found.select(F.col("g").alias("column_name"), F.array_distinct(F.transform(places, edge)).alias("edges"))
 
 
@@ -197,7 +197,7 @@ def popularity_threshold(movie_stats: DataFrame, q: float = 0.9, approximate: bo
         return F.lit(t)
     place = F.lit(q) * (F.col("n") - 1)
     counts = movie_stats.select(F.lit(0).alias("g"), F.col("num_ratings").alias("k"))
-    found = keys_at_ranks(counts, [q], F.array(F.floor(place), F.ceil(place))).first()
+    found = keys_at_ranks(counts, F.array(F.floor(place), F.ceil(place))).first()
     if found is None:
         return F.lit(0.0)
     keys, pos = found["keys"], q * (found["n"] - 1)
