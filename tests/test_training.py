@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +57,10 @@ def test_negatives_from_a_small_sample_of_movies(spark, tiny):
     assert len(rows) == w.vocabulary.count()
     assert all(math.isfinite(r["bias"]) and all(map(math.isfinite, r["embedding"])) for r in rows)
     assert [h[0] for h in history] == list(range(1, 7)) and {h[1] for h in history} == {w.interactions.count()}
-    assert history[-1][2] < history[0][2] and all(0 <= h[3] <= 1 for h in history)
+    assert all(0 <= h[3] <= 1 for h in history)
+    # Losses of different samples cannot be compared; with all movies in every epoch the loss falls.
+    _, history = training.fit_ranker(w.interactions, w.matrices, w.vocabulary, epochs=6, dim=8)
+    assert history[-1][2] < history[0][2]
 
 
 def test_newest_lines_by_time_then_number(spark):
@@ -72,3 +76,12 @@ def test_backtest_on_the_newest_ratings(spark, tiny):
     found = {r["metric"]: r for r in model.backtest_by_time(spark, tiny, epochs=8).collect()}
     assert set(found) == {"precision_at_5", "auc"} and all(r["users"] > 0 for r in found.values())
     assert found["auc"]["ranker"] > 0.5 and found["auc"]["popularity"] > 0.5
+
+
+def test_bits_mark_what_a_user_has_rated(spark):
+    blocks = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, 0)], "user_idx long, part long")
+    rated = spark.createDataFrame([(1, 10), (1, 40), (1, 99), (2, 70)], "user_idx long, item_idx long")
+    pool = np.array([5, 10, 20, 30, 35, 36, 37, 38, 39, 40, 70])
+    found = training.with_rated_in_pool(blocks, rated, pool, 2).collect()
+    marked = {(r["user_idx"], r["part"]): r["rated"] and [int(pool[i]) for i in range(11) if r["rated"][i // 8] >> i % 8 & 1] for r in found}
+    assert marked == {(1, 0): [10, 40], (1, 1): [10, 40], (2, 0): [70], (3, 0): None}
