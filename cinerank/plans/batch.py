@@ -30,27 +30,32 @@ def _loaded(spark: SparkSession, output_dir: str | None, **results: DataFrame) -
     return [add_version(df, f"{out}/{name}") for name, df in results.items()][0]
 
 
+def _loaded_lines(spark: SparkSession, output_dir: str | None, name: str, lines: DataFrame) -> DataFrame:
+    """Writes checked lines in one pass, the accepted and the rejected ones as a partition each, and returns the accepted."""
+    out = (output_dir or shared_path(spark, "tables")).rstrip("/")
+    table = add_version(lines.withColumn("accepted", F.col("reason").isNull()), f"{out}/{name}", by=("accepted",))
+    return table.where("accepted").drop("accepted", "reason")
+
+
 def load_catalog(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Writes every accepted catalogue line, parsed, as ``movies`` and the others as ``rejected_movies``."""
-    rows = tables.read_movie_rows(spark, base_dir)
-    return _loaded(spark, output_dir, movies=catalog.load_catalog(rows), rejected_movies=quarantine.rejected_movies(rows))
+    """Writes the parsed catalogue as ``movies``; rejected lines are its partition ``accepted=false``, with a reason."""
+    return _loaded_lines(spark, output_dir, "movies", catalog.catalog_lines(tables.read_movie_rows(spark, base_dir)))
 
 
 def load_ratings(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Writes every distinct accepted rating line as ``ratings`` and the others as ``rejected_ratings``."""
-    rows = tables.read_rating_rows(spark, base_dir)
-    return _loaded(spark, output_dir, ratings=ratings.load_ratings(rows), rejected_ratings=quarantine.rejected_ratings(rows))
+    """Writes the distinct rating lines as ``ratings``; rejected lines are its partition ``accepted=false``, with a reason."""
+    return _loaded_lines(spark, output_dir, "ratings", ratings.checked_lines(tables.read_rating_rows(spark, base_dir)))
 
 
 def import_csv_files(spark: SparkSession, movies_csv: str, ratings_csv: str, output_dir: str | None = None) -> DataFrame:
-    """Loads the original CSV files into the tables ``movies`` and ``ratings``, rejected records beside them.
+    """Loads the original CSV files, or folders of them, into the tables ``movies`` and ``ratings``, rejected records included.
 
     Returns the accepted records of both: source, row_no and the columns of either table.
     """
     movie_rows, rating_rows = csv_files.read_movies_csv(spark, movies_csv), csv_files.read_ratings_csv(spark, ratings_csv)
     out = output_dir or shared_path(spark, "tables")
-    movies = _loaded(spark, out, movies=catalog.load_catalog(movie_rows), rejected_movies=quarantine.rejected_movies(movie_rows))
-    rated = _loaded(spark, out, ratings=ratings.load_ratings(rating_rows), rejected_ratings=quarantine.rejected_ratings(rating_rows))
+    movies = _loaded_lines(spark, out, "movies", catalog.catalog_lines(movie_rows))
+    rated = _loaded_lines(spark, out, "ratings", ratings.checked_lines(rating_rows))
     both = movies.withColumn("source", F.lit("movies")).unionByName(rated.withColumn("source", F.lit("ratings")), allowMissingColumns=True)
     return both.select("source", F.col("line_no").alias("row_no"), "user_id", "movie_id", "rating", "title", "year", "genres")
 

@@ -3,12 +3,16 @@
 Files are UTF-8 with a header, comma-separated, with doubled quotes inside quoted fields,
 which may span lines. A record may have too few fields (the missing ones are null, an empty
 one is an empty string) or more than needed (ignored). ``line_no`` is the record's position
-in its source, from 1. The result feeds the same loaders as the line tables.
+in its source, from 1; the files of a folder follow one another by name. The result feeds the
+same loaders as the line tables.
+
+Files without line breaks inside fields are split among tasks. Only where a line has an odd
+number of quotes, so that a field may go on in the next one, each file is read as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,9 +33,13 @@ def read_records(spark: SparkSession, path: str, fields: tuple[str, ...]) -> Dat
     in a field's place shows that the field is missing.
     """
     schema = T.StructType([T.StructField(f, T.StringType()) for f in (*fields, "_record")])
-    reader = spark.read.schema(schema).options(**OPTIONS, header="true", multiLine="true", enforceSchema="true", columnNameOfCorruptRecord="_record")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    broken = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    reader = spark.read.schema(schema).options(**OPTIONS, header="true", multiLine=broken, enforceSchema="true", columnNameOfCorruptRecord="_record")
     # Written in full first: a scan that reads only some columns would not see which records are odd.
-    read = stored(reader.csv(path).withColumn("place", F.monotonically_increasing_id()), "csv-records")
+    located = reader.csv(path).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+                                      F.monotonically_increasing_id().alias("_place"))
+    read = stored(located, "csv-records")
 
     filled = F.concat(F.regexp_replace("_record", r"[\r\n]+$", ""), F.lit(f",{_FILLER}" * len(fields)))
     wide = ", ".join(f"f{i} string" for i in range(len(fields)))
@@ -42,16 +50,12 @@ def read_records(spark: SparkSession, path: str, fields: tuple[str, ...]) -> Dat
         odd = F.when(field == _FILLER, F.lit(None)).otherwise(F.coalesce(field, F.lit("")))
         columns.append(F.when(F.col("_record").isNull(), F.coalesce(name, F.lit(""))).otherwise(odd).alias(name))
 
-    # Places count up within each task's records; adding the records of earlier tasks numbers them all.
-    task = F.shiftright("place", 33)
-    counts = {r["task"]: r["n"] for r in read.groupBy(task.alias("task")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    before, offsets = 0, []
-    for number in sorted(counts):
-        offsets.append((number, before))
-        before += counts[number]
-    starts = spark.createDataFrame(offsets, "task long, before long")
-    numbered = read.withColumn("task", task).join(F.broadcast(starts), "task")
-    return numbered.select((F.col("place").bitwiseAND(F.lit(2**33 - 1)) + F.col("before") + 1).alias("line_no"), *columns)
+    # One task reads a block of a file from start to end; the records of earlier blocks come before.
+    blocks = read.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("n"), F.min("_place").alias("_first"))
+    earlier = F.sum("n").over(Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1))
+    starts = blocks.select("_file", "_start", "_first", F.coalesce(earlier, F.lit(0)).alias("_before"))
+    numbered = read.join(starts, ["_file", "_start"])
+    return numbered.select((F.col("_place") - F.col("_first") + F.col("_before") + 1).alias("line_no"), *columns)
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:

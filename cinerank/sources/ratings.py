@@ -54,7 +54,11 @@ def rating_lines(rating_rows: DataFrame, *extra: str) -> DataFrame:
 
 def clean_layout(lines: DataFrame, *extra: str) -> DataFrame:
     """Accepted classified lines in the clean ratings layout, plus extra columns."""
-    return lines.where(F.col("reason").isNull()).select(
+    return layout(lines.where(F.col("reason").isNull()), *extra)
+
+
+def layout(lines: DataFrame, *extra: str) -> DataFrame:
+    return lines.select(
         "line_no",
         parse.review_key(F.col("user_id"), F.col("movie_id")).alias("review_id"),
         "user_id",
@@ -69,6 +73,11 @@ def accepted_lines(rating_rows: DataFrame, *extra: str) -> DataFrame:
     return clean_layout(rating_lines(rating_rows, *extra), *extra)
 
 
+def checked_lines(rating_rows: DataFrame) -> DataFrame:
+    """Every distinct line in the clean ratings layout, with the reason it is rejected (null if accepted)."""
+    return layout(rating_lines(rating_rows), "reason")
+
+
 def load_ratings(rating_rows: DataFrame) -> DataFrame:
     """The clean ratings table: one row per distinct accepted line."""
     return accepted_lines(rating_rows).select(*RATING_COLUMNS)

@@ -47,13 +47,13 @@ def complete_versions(spark: SparkSession, path: str) -> dict[int, str]:
     return {int(n.split("-")[1]): f"{path}/{n}" for n in names if n.startswith("version-") and path_exists(spark, f"{path}/{n}/_SUCCESS")}
 
 
-def add_version(df: DataFrame, path: str, number: int | None = None) -> DataFrame:
-    """Writes ``df`` as a new version of the table at ``path`` and returns it as read back."""
+def add_version(df: DataFrame, path: str, number: int | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Writes ``df`` as a new version of the table at ``path``, partitioned ``by`` columns, and returns it as read back."""
     spark = df.sparkSession
     if number is None:
         number = max(complete_versions(spark, path), default=-1) + 1
     folder = f"{path}/version-{number:012d}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.partitionBy(*by).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
