@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinerank.llm.components import connected_components
-from cinerank.llm.text import ODD, blocks, by_text, document_key, find_words, flat, fresh_name, hash_spans, list_array, map_text, mix, possibly_in, ragged
+from cinerank.llm.text import ODD, blocks, by_text, document_key, find_words, flat, fresh_name, give_memory_back, hash_spans, list_array, map_text, mix, possibly_in, ragged
 from cinerank.sources.storage import stored
 
 SHINGLE = 5
@@ -197,6 +197,8 @@ def _links(texts: DataFrame, firsts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), batch.column("hub"), *_compare(*(batch.column(n) for n in ("text", "other", "buckets")), draws)],
                     names=["id", "hub", "shingles", "same", "dealt"])
+            batch = None
+            give_memory_back()
         return run
 
     members = firsts.where("shingles > 0").select(F.explode("sketch").alias("bucket"), "id", F.col("shingles").cast("int").alias("shingles"), F.lit(False).alias("same"))

@@ -7,6 +7,7 @@ row by row. Nulls read as empty texts throughout.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -53,6 +54,14 @@ def possibly_in(docs: DataFrame, wanted: DataFrame, key: str = "id", buckets: in
     return docs.withColumn(own, bucket).join(F.broadcast(marked), own, "left_semi").drop(own)
 
 
+def give_memory_back() -> None:
+    """Returns freed memory to the system. Spark keeps Python workers for later stages, which would otherwise add up."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_text(df: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], fields: list[T.StructField],
              text: str = "text", keep_text: bool = False) -> DataFrame:
     """Adds the columns ``fields`` that ``compute`` makes from the text column, a few megabytes at a time."""
@@ -65,6 +74,8 @@ def map_text(df: DataFrame, compute: Callable[[pa.Array], list[pa.Array]], field
                 part = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(f.name) for f in columns] + compute(part.column(text)), names=[f.name for f in schema.fields])
+        batch = part = None
+        give_memory_back()
 
     return df.mapInArrow(run, schema)
 
