@@ -2,10 +2,10 @@
 
 E-mail and IP addresses, payment cards and phone numbers are found by their form. They
 and long random-looking keys are the seeds of a bootstrap: a seed that follows a label
-such as ``account no: `` or ``token = "`` supports that label as a pattern. Spark scores
+such as ``"token": "`` or words such as ``number is`` supports them as a pattern. Spark scores
 the graph of patterns and values in rounds: a pattern is trusted as far as its values are,
-a value as far as its best pattern. Other values with digits that follow a trusted
-pattern are then personal data too.
+a value as far as the other patterns it was seen with, so that no pattern vouches for itself.
+Other values with digits that follow a trusted pattern are then personal data too.
 
 Null and empty texts have no spans. Offsets are code points, ends exclusive.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinerank.llm.text import document_key, fresh_name, map_text
+from cinerank.llm.text import document_key, fresh_name, give_memory_back, map_text
 from cinerank.sources.storage import stored
 
 #: Kinds in the order in which spans are listed; the last is found by context only.
@@ -35,11 +35,15 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 VALUE_TAIL = re.compile(r"[A-Za-z0-9_./+-]*+")
 VALUE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_./+-"
-LABEL = re.compile(r"([^\W\d_]+)[ \t]*([:=#]+)[ \t]*[\"'(]?$")
+#: A word and a sign, as in JSON or settings, or else the last two words before a value.
+LABEL = re.compile(r"([^\W\d_]+)[\"']?[ \t]*([:=#]+)[ \t]*[\"'(]?$|((?:[^\W\d_]+ )?[^\W\d_]+) $")
 
 ROUNDS = 3
+ROWS_AT_ONCE = 500
 TRUST = 0.7
 SUPPORT = 5
+# A shorter value identifies nobody, whatever it follows.
+MIN_VALUE = 5
 
 
 def luhn(digits: str) -> bool:
@@ -83,14 +87,14 @@ def labelled_values(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[
         near = text[free:m.start()]
         start = m.start() - len(near) + len(near.rstrip(VALUE))
         free = VALUE_TAIL.match(text, m.end()).end()
-        label = LABEL.search(text[max(0, start - 40):start])
+        label = LABEL.search(text[max(0, start - 80):start])
         if not label:
             continue
         kind, free = kinds.get(start, (-1, free))
         value = text[start:free]
         if kind < 0 and len(value) >= 24 and sum(map(str.isdigit, value)) >= 6 <= sum(map(str.isalpha, value)):
             kind = 4
-        found.append((kind, start, free, label[1].lower() + label[2], value))
+        found.append((kind, start, free, label[1].lower() + label[2] if label[1] else label[3].lower(), value))
     return found
 
 
@@ -124,9 +128,11 @@ def trusted_patterns(values: DataFrame) -> DataFrame:
                                                  (F.col("kind") >= 0).cast("double").alias("trust"))
     for _ in range(ROUNDS):
         patterns = scored.groupBy("pattern").agg(F.avg("trust").alias("confidence"))
-        best = scored.select("pattern", "value").join(patterns, "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
-        scored = stored(scored.join(best, "value").select(
-            "pattern", "value", "label", "kind", F.when(F.col("kind") >= 0, 1.0).otherwise(F.col("best")).alias("trust")), "pattern-scores")
+        judged = scored.join(patterns, "pattern")
+        everywhere = judged.groupBy("value").agg(F.sum("confidence").alias("total"), F.count(F.lit(1)).alias("n"))
+        others = F.coalesce(F.try_divide(F.col("total") - F.col("confidence"), F.col("n") - 1), F.lit(0.0))
+        scored = stored(judged.join(everywhere, "value").select(
+            "pattern", "value", "label", "kind", F.when(F.col("kind") >= 0, 1.0).otherwise(others).alias("trust")), "pattern-scores")
     return scored.groupBy("pattern").agg(F.max("label").alias("label"), F.avg("trust").alias("confidence")).where(F.col("confidence") >= TRUST).select("pattern", "label")
 
 
@@ -138,7 +144,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     texts = docs.select(document_key(docs).alias("key"), F.xxhash64("text").alias("version"), "text")
     read = stored(map_text(texts, _extract, [T.StructField("known", _SPANS), T.StructField("values", _VALUES)]), "personal-data")
     values = read.select("key", "version", F.inline("values"))
-    unknown = values.where("kind < 0 or kind = 4").join(trusted_patterns(values.select("pattern", "value", "kind")), "pattern")
+    unknown = values.where(f"(kind < 0 or kind = 4) and length(value) >= {MIN_VALUE}").join(trusted_patterns(values.select("pattern", "value", "kind")), "pattern")
     found = unknown.groupBy("key", "version").agg(F.collect_set(F.array("label", "start", "end")).alias("found"))
     return read.select("key", "version", "known").join(found, ["key", "version"], "left")
 
@@ -188,9 +194,12 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     schema = docs.schema
 
     def replace(batches):
-        for batch in batches:
-            texts = [mask(t, s) for t, s in zip(batch.column("text").to_pylist(), batch.column(found).to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if f.name == "text" else batch.column(f.name) for f in schema.fields],
-                                             names=schema.names)
+        for whole in batches:
+            for batch in (whole.slice(start, ROWS_AT_ONCE) for start in range(0, len(whole), ROWS_AT_ONCE)):
+                texts = [mask(t, s) for t, s in zip(batch.column("text").to_pylist(), batch.column(found).to_pylist())]
+                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if f.name == "text" else batch.column(f.name) for f in schema.fields],
+                                                 names=schema.names)
+        whole = batch = texts = None
+        give_memory_back()
 
     return joined.mapInArrow(replace, schema)

@@ -114,6 +114,16 @@ def test_long_identifiers_are_masked_whole(spark):
     assert {r["text"] for r in masked} == {'token = "<secret>" end'}
 
 
+def test_contexts_are_trusted_by_outside_evidence_only(spark):
+    # Made-up keys and numbers, not real credentials.
+    keys = [f"{k}abcdefg" * 4 for k in range(10, 40)]
+    texts = [f'{{"token": "{key}"}} The passport number is {key}. entry id: {key} done' for key in keys]
+    others = ['{"token": "a77b12c"}', "my passport number is X012345 today", *[f"entry id: {k * 1117} done" for k in range(100)], "the number is 12"]
+    masked = {r["doc_id"]: r["text"] for r in personal_data.mask_personal_data(documents(spark, texts + others)).collect()}
+    assert masked[30] == '{"token": "<secret>"}' and masked[31] == "my passport number is <secret> today"
+    assert [masked[k] for k in range(32, 133)] == others[2:]
+
+
 def test_tokens_equal_the_reference_encoder(spark):
     vocabulary = sentencepiece.default_vocabulary()
     reference = library.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], sentencepiece.MODEL_FILE))
