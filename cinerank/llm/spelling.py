@@ -36,6 +36,8 @@ ERROR_RATE = 31
 COUNTED_WORDS = 200_000
 BLOCK_LETTERS = 1 << 16
 COMPARED_WORDS = 512
+# Words of the input for each task that compares.
+WORDS_PER_TASK = 20_000
 
 
 def count_words(docs: DataFrame, id_column: str = "doc_id", text: str = "text", error_rate: int = ERROR_RATE) -> DataFrame:
@@ -118,7 +120,7 @@ def one_edit(a: list[str], b: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (prefix + suffix >= longer - 1) & (prefix < longer) & (longer - shorter <= 1), prefix
 
 
-def near_pairs(dealt: DataFrame) -> DataFrame:
+def near_pairs(dealt: DataFrame, tasks: int) -> DataFrame:
     """(word, near, near_n): every pair of words in the tiles that differ by one edit, in both directions."""
     tile = ["longer", "half", "i", "j"]
 
@@ -154,7 +156,7 @@ def near_pairs(dealt: DataFrame) -> DataFrame:
         if waiting is not None:
             yield from compare(waiting)
 
-    return dealt.repartition(*tile).sortWithinPartitions(*tile).mapInPandas(run, "word string, near string, near_n long")
+    return dealt.repartition(tasks, *tile).sortWithinPartitions(*tile).mapInPandas(run, "word string, near string, near_n long")
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:
@@ -176,7 +178,8 @@ def spelling_variants(words: DataFrame, form_ratio: int = FORM_RATIO, block_lett
     ``form_ratio`` times as frequent, ``root`` where a chain of forms ends. Words hold the letters of LETTERS.
     """
     best = F.min(F.struct((-F.col("near_n")).alias("rank"), F.col("near").alias("form")))
-    near = near_pairs(tiles(words, block_letters)).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
+    tasks = words.count() // WORDS_PER_TASK + 1
+    near = near_pairs(tiles(words, block_letters), tasks).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     frequent = -F.col("best.rank") >= form_ratio * F.col("n")
     found = stored(words.join(near, "word", "left").select(
         "word", F.when(frequent, F.col("best.form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
