@@ -42,8 +42,11 @@ def ratings_with_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def ratings_with_users(joined: DataFrame, users: DataFrame) -> DataFrame:
-    """Adds profile attributes; a user with k profiles gives k rows, raters without one drop out."""
-    return joined.join(users, "user_id").select(
+    """Adds profile attributes; a user with k profiles gives k rows, raters without one drop out.
+
+    Profiles are optional: if there are none at all, every rating stays, with null attributes.
+    """
+    return joined.join(users, "user_id", "left" if users.isEmpty() else "inner").select(
         *JOINED_COLUMNS, "age", "gender", "occupation", "zip_code"
     )
 
@@ -89,7 +92,8 @@ SELECT line_no, catalog_line_no, review_id, user_id, movie_id, rating, title, ye
 RATINGS_WITH_USERS_SQL = f"""WITH {JOINED_CTES}
 SELECT j.line_no, j.catalog_line_no, j.review_id, j.user_id, j.movie_id, j.rating, j.title, j.year, j.genres,
        v.age, v.gender, v.occupation, v.zip_code
-FROM joined j JOIN viewers v ON j.user_id = v.user_id"""
+FROM joined j LEFT JOIN viewers v ON j.user_id = v.user_id
+WHERE v.user_id IS NOT NULL OR NOT EXISTS (SELECT 1 FROM viewers)"""
 
 RATING_GENRES_SQL = f"""WITH {JOINED_CTES}
 SELECT line_no, catalog_line_no, user_id, movie_id, rating, genre FROM genre_rows"""

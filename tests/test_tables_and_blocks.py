@@ -70,6 +70,12 @@ def test_no_profiles_and_no_ratings(spark, tiny, lines):
     assert batch.feature_vocabulary(spark, base).where("side = 'item'").count() > 0
 
 
+def test_ratings_stay_without_any_profiles(spark, tiny, lines):
+    found = batch.ratings_with_users(spark, folder_of(tiny, [lines])).collect()
+    assert len(found) == batch.ratings_with_movies(spark, tiny).count() > 0
+    assert all(r["age"] is None and r["gender"] is None and r["occupation"] is None and r["zip_code"] is None for r in found)
+
+
 def test_small_blocks_give_the_same_ranking(spark, tiny):
     w = Workload(spark, tiny)
     reps = scoring.representations(w.matrices, w.vocabulary, w.model, w.index).persist()
