@@ -5,6 +5,7 @@ ranker_weights. The statements live beside the code of each query; this module
 only gathers them by query name.
 """
 
+from cinerank.operators import audience
 from cinerank.operators import diagnostics
 from cinerank.operators import features
 from cinerank.operators import indexing
@@ -36,6 +37,7 @@ ORACLE_SQL: dict[str, str] = {
     "rating_genres": joins.RATING_GENRES_SQL,
     "ratings_in_top_genres": joins.RATINGS_IN_TOP_GENRES_SQL,
     "catalog_with_stats": joins.CATALOG_WITH_STATS_SQL,
+    "movies_rated_together": audience.MOVIES_RATED_TOGETHER_SQL,
     "dataset_profile": reports.DATASET_PROFILE_SQL,
     "rating_distribution": reports.RATING_DISTRIBUTION_SQL,
     "top_titles": reports.TOP_TITLES_SQL,

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import diagnostics, features, indexing, joins, reports, scoring, stats, transforms
+from cinerank.operators import audience, diagnostics, features, indexing, joins, reasons, reports, scoring, stats, transforms
 from cinerank.plans.workload import Workload
 from cinerank.sources import catalog, csv_files, quarantine, ratings, tables
 from cinerank.sources.storage import add_version, read_latest, shared_path, stored
@@ -356,6 +356,19 @@ def similar_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     return scoring.similar_movies(w.representations, w.current, k)
 
 
+def explain_recommendations(spark: SparkSession, base_dir: str, k: int = 10, reasons_each: int = 3) -> DataFrame:
+    """The features that speak most for each recommended movie with its user."""
+    w = Workload(spark, base_dir)
+    best = stored(scoring.recommend_top_k(w.representations, w.interactions, k), "recommendations")
+    return reasons.explain_recommendations(best, w.representations, w.matrices, w.vocabulary, w.model, reasons_each)
+
+
+def movies_rated_together(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The movies that share most of each movie's audience, whatever the ratings were."""
+    w = Workload(spark, base_dir)
+    return audience.movies_rated_together(w.interactions, w.index, w.current, k)
+
+
 def precision_at_k(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     w = Workload(spark, base_dir)
     return scoring.precision_at_k(scoring.precision_per_user(w.representations, w.interactions, k))

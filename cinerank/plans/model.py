@@ -99,14 +99,19 @@ def train_and_evaluate(
     return result
 
 
+def _timed_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The accepted ratings with their event time."""
+    lines = ratings.accepted_lines(tables.read_rating_rows(spark, base_dir), "rated_at")
+    return stored(lines.withColumn("rated_at", parse.event_time(F.col("rated_at"))), "timed-ratings")
+
+
 def backtest_by_time(spark: SparkSession, base_dir: str, epochs: int = 35, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Trains on the older ratings and compares the ranker on the newest ones with plain popularity.
 
     Returns (metric, users, popularity, ranker) for precision_at_5 and auc; popularity ranks
     movies by their number of training lines. Both are null when no test line can be scored.
     """
-    lines = ratings.accepted_lines(tables.read_rating_rows(spark, base_dir), "rated_at")
-    lines = stored(lines.withColumn("rated_at", parse.event_time(F.col("rated_at"))), "timed-ratings")
+    lines = _timed_ratings(spark, base_dir)
     newest = indexing.in_newest_part(lines, test_size)
     w = Workload(spark, base_dir, ratings_override=stored(lines.where(~newest).drop("rated_at"), "older-ratings"))
     fitted = training.train_ranker(w.interactions, w.matrices, w.vocabulary, epochs=epochs, seed=seed)
@@ -124,6 +129,31 @@ def backtest_by_time(spark: SparkSession, base_dir: str, epochs: int = 35, test_
     return spark.createDataFrame(rows, "metric string, users long, popularity double, ranker double")
 
 
+def tune_ranker(spark: SparkSession, base_dir: str, output_dir: str | None = None, penalties: tuple[float, ...] = (0.6, 0.01, 0.0001),
+                epochs: int = 35, share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Trains the ranker once per L2 penalty and keeps the model that orders unseen ratings best.
+
+    The newest ratings are left for :func:`backtest_by_time`; the newest of the rest validate, and
+    index, features and models come from what is older still. Returns (l2_penalty, users, auc,
+    chosen). The highest AUC is chosen, ties and missing ones going to the larger penalty. The
+    parameters of the chosen model are written to ``output_dir``.
+    """
+    lines = _timed_ratings(spark, base_dir)
+    known = stored(lines.where(~indexing.in_newest_part(lines, share)), "known-ratings")
+    newest = indexing.in_newest_part(known, share)
+    w = Workload(spark, base_dir, ratings_override=stored(known.where(~newest).drop("rated_at"), "older-ratings"))
+    validation = stored(indexing.interactions(known.where(newest), w.index), "validation-interactions")
+    tried = []
+    for penalty in sorted(penalties, reverse=True):
+        fitted = stored(training.train_ranker(w.interactions, w.matrices, w.vocabulary, epochs=epochs, alpha=penalty, seed=seed), "tried-ranker")
+        reps = stored(scoring.representations(w.matrices, w.vocabulary, fitted, w.index), "representations")
+        measured = scoring.auc(scoring.auc_per_user(reps, validation)).first()
+        tried.append((penalty, measured["users"], measured["auc"], fitted))
+    best = max(tried, key=lambda t: -1.0 if t[2] is None else t[2])
+    save_model(best[3], output_dir or _output_dir(spark, "tuned-ranker"))
+    return spark.createDataFrame([(*t[:3], t is best) for t in tried], "l2_penalty double, users long, auc double, chosen boolean")
+
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("section", T.StringType()),

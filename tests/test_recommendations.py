@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from cinerank.operators import scoring, stats, transforms
+from cinerank.operators import audience, reasons, scoring, stats, transforms
 from cinerank.plans import batch
 from cinerank.plans.workload import Workload
 
@@ -59,3 +59,33 @@ def test_more_labels_than_any_catalogue_has(spark):
     counts = stats.user_genre_counts(rows.select("user_id").distinct(), rows.where("genre in ('label 3', 'label 4')"), labels)
     assert counts.count() == 50_000
     assert transforms.quantile_bins(counts.selectExpr("user_id", "feature as column_name", "double(count) as value")).count() == 4
+
+
+@pytest.mark.parametrize("part", [3, 1000])
+def test_shared_audiences(spark, part):
+    seen = {(user, movie) for user in range(6) for movie in range(12) if (user * 7 + movie * 5) % 3 or user == 0}
+    expected = {(a, b): n for a in range(12) for b in range(a + 1, 12) if (n := sum((u, a) in seen and (u, b) in seen for u in range(6)))}
+    found = audience.shared_audiences(spark.createDataFrame(sorted(seen), "user_idx long, item_idx long"), part).collect()
+    assert {(r["a"], r["b"]): r["together"] for r in found} == expected and len(found) == len(expected)
+
+
+@pytest.mark.parametrize("block", [7, 100_000])
+def test_reasons_are_the_largest_parts_of_the_score(spark, tiny, block):
+    w = Workload(spark, tiny)
+    recommended = scoring.recommend_top_k(w.representations, w.interactions, 2)
+    found = reasons.explain_recommendations(recommended, w.representations, w.matrices, w.vocabulary, w.model, block_features=block).toPandas()
+    model = {r["feature"]: (np.array(r["embedding"]), r["bias"]) for r in w.model.where("side = 'item'").collect()}
+    names = {r["feature_idx"]: r["feature"] for r in w.vocabulary.where("side = 'item'").collect()}
+    rows = {r["id"]: r["idx"] for r in w.representations.where("side = 'item'").collect()}
+    users = {r["id"]: r for r in w.representations.where("side = 'user'").collect()}
+    cells = {}
+    for r in w.matrices.where("side = 'item'").collect():
+        cells.setdefault(r["row_idx"], {})[names[r["feature_idx"]]] = r["value"]
+    for r in recommended.collect()[:60]:
+        user = users[r["user_id"]]
+        parts = {f: v * (np.dot(user["embedding"], model[f][0]) + model[f][1]) for f, v in cells[rows[r["movie_id"]]].items() if f in model}
+        assert sum(parts.values()) + user["bias"] == pytest.approx(r["score"], abs=2e-6)
+        expected = sorted((-round(c, 6), f) for f, c in parts.items() if round(c, 6) > 0 and f != "item_bias")[:3]
+        own = found[(found["user_id"] == r["user_id"]) & (found["position"] == r["position"])].sort_values("reason")
+        assert list(own["reason"]) == list(range(1, len(expected) + 1))
+        assert list(own["contribution"]) == pytest.approx([-c for c, _ in expected], abs=2e-6)

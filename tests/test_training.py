@@ -85,3 +85,11 @@ def test_bits_mark_what_a_user_has_rated(spark):
     found = training.with_rated_in_pool(blocks, rated, pool, 2).collect()
     marked = {(r["user_idx"], r["part"]): r["rated"] and [int(pool[i]) for i in range(11) if r["rated"][i // 8] >> i % 8 & 1] for r in found}
     assert marked == {(1, 0): [10, 40], (1, 1): [10, 40], (2, 0): [70], (3, 0): None}
+
+
+def test_the_penalty_that_orders_unseen_ratings_best_is_kept(spark, tiny, tmp_path):
+    found = model.tune_ranker(spark, tiny, str(tmp_path / "tuned"), epochs=4).collect()
+    assert [r["l2_penalty"] for r in found] == [0.6, 0.01, 0.0001] and len({r["users"] for r in found}) == 1
+    best = [r for r in found if r["chosen"]]
+    assert len(best) == 1 and best[0]["auc"] == max(r["auc"] for r in found) > 0.5
+    assert spark.read.parquet(str(tmp_path / "tuned")).count() > 0
