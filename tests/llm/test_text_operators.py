@@ -182,6 +182,25 @@ def test_site_templates_and_menus_go(spark):
     assert found[13] == "" and found[14] == "T\nin <b>"
 
 
+def test_boxes_on_few_of_many_pages_go(spark):
+    """Made-up pages: a box on a quarter of them, a passage that articles quote, and one article at many addresses."""
+    def page(k):
+        box = "<div>Our <b>new</b> app</div>" if k % 4 == 0 else ""
+        return f"<article><div><p>Own <i>text</i> of {k % 97}<p>A quoted passage</div>{box}</article>"
+
+    rows = [(k, f"https://big.example/{k}", page(k)) for k in range(120)] + [(k, f"https://big.example/{k}", page(5)) for k in range(120, 160)]
+    found = {r["page_id"]: r["text"] for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Own text of {(k if k < 120 else 5) % 97}\nA quoted passage" for k in range(160)}
+
+
+def test_template_audit_lists_the_outermost_elements(spark):
+    page = "<body><div><b>Site</b> <ul class={0}><li>Home</li><li>News</li></ul></div><div><h1>Title {0}</h1><p>Text {0}</p></div><div><h3>Read next</h3><a>{0}</a></div></body>"
+    rows = [(f"http://A.example:80/{k}", page.format(k)) for k in range(20)] + [("http://b.example/", page.format(1)), (None, page.format(2)), ("http://a.example/", None)]
+    found = html_extraction.template_audit(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(map(tuple, found)) == [("a.example", "div", "Site HomeNews", 20, 20), ("a.example", "h3", "Read next", 20, 20)]
+    assert html_extraction.template_audit(spark.createDataFrame([], "url string, html string")).count() == 0
+
+
 def test_quality_needs_no_labels(spark):
     texts = [prose(k, 100) for k in range(40)] + [re.sub(r"(\S)(\s)", r"\1 ## $$\2", prose(50, 100)), "again and again " * 40, prose(51, 100).upper()]
     judged = quality.judge_quality(quality.measure_texts(documents(spark, texts))).orderBy("doc_id").collect()
