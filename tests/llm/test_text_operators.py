@@ -214,3 +214,12 @@ def test_licence_phrases_and_notices(spark):
     found = sorted((r["key"], r["label"], r["exact"], r["first"]) for r in licences.licence_spans(docs).collect())
     assert found[:2] == [(0, "mit", True, 2), (0, "mit", True, 5)]
     assert [f[:3] for f in found[2:]] == [(1, "bsd", False), (3, "cc-by", True), (3, "cc-by-nc", False)]
+
+
+def test_odd_pages(spark):
+    rows = [(None, None, "old", 1), ("http://a/", "", "x", 2), ("x", "<div>" * 3000 + "deep</div>", "x", 3), ("http://a/", "<p>a &amp b</x><table><td>1<td>2", "x", 4)] * 2
+    pages = spark.createDataFrame(rows, "url string, html string, text string, page int")
+    found = html_extraction.extract_text(pages)
+    assert found.columns == ["url", "page", "text"]
+    assert sorted((r["page"], r["text"]) for r in found.collect()) == [(p, t) for p, t in enumerate(["", "", "deep", "a & b\n1\n2"], 1) for _ in range(2)]
+    assert html_extraction.extract_text(pages.limit(0)).count() == 0
