@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.operators import best_scores, scoring
 
@@ -55,3 +56,8 @@ def test_recommendations_over_several_blocks(spark, block):
                 for at, (_, m) in enumerate(sorted((-scores[u, m], str(m)) for m in range(40) if (u, m) not in rated)[:4], 1)}
     found = scoring.recommend_top_k(reps, interactions, 4, block).collect()
     assert {(r["user_id"], r["position"]): r["movie_id"] for r in found} == expected and len(found) == len(expected)
+
+    ranks = {(u, m): int((scores[u] >= scores[u, m]).sum()) - 1 for u, m in rated}
+    precision = {u: sum(r < 3 for (v, _), r in ranks.items() if v == u) / 3 for u in {u for u, _ in rated}}
+    per_user = scoring.precision_per_user(reps, interactions, 3, block).agg(F.map_from_entries(F.collect_list(F.struct("user_idx", "precision")))).first()[0]
+    assert per_user == pytest.approx(precision)
