@@ -17,8 +17,8 @@ _LEADING_TRAILING_SPACE = rf"(?U)^{SPACE_CLASS}+|{SPACE_CLASS}+$"
 # A plain decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), an optional exponent, surrounded by optional white space.
 _NUMBER = rf"(?U)^{SPACE_CLASS}*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?{SPACE_CLASS}*$"
-# How nearly all ratings are written; checked first because it is much cheaper than _NUMBER.
-_USUAL_NUMBER = r"^[0-9](\.[0-9])?$"
+# How nearly all ratings are written; looked up first because that is much cheaper than _NUMBER.
+_USUAL_NUMBERS = [f"{half / 2:.1f}" for half in range(1, 11)] + [str(whole) for whole in range(1, 6)]
 # Words that a float parser turns into NaN or an infinity.
 _NON_FINITE = rf"(?iU)^{SPACE_CLASS}*[+-]?(nan|inf|infinity){SPACE_CLASS}*$"
 # A release year: exactly four decimal digits in parentheses.
@@ -49,7 +49,7 @@ def is_non_finite_word(text: Column) -> Column:
 
 def rating_value(text: Column) -> Column:
     """The rating as a double when it is a plain number, else null."""
-    usual = F.when(text.rlike(_USUAL_NUMBER), text.try_cast("double"))
+    usual = F.when(text.isin(_USUAL_NUMBERS), text.try_cast("double"))
     return usual.when(is_number(text), strip_space(text).try_cast("double"))
 
 

@@ -63,6 +63,12 @@ def rating_genres(joined: DataFrame) -> DataFrame:
     )
 
 
+def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """(user_id, rating, genre) of :func:`rating_genres`; labels are split once per catalogue line, not once per rating."""
+    labels = movies.select("movie_id", F.explode(parse.split_labels(F.col("genres"))).alias("genre"))
+    return ratings.select("user_id", "movie_id", "rating").join(labels, "movie_id").select("user_id", "rating", "genre")
+
+
 def catalog_with_stats(current: DataFrame, movie_stats: DataFrame) -> DataFrame:
     """Every catalogue movie with its rating statistics; unrated movies keep null statistics.
 

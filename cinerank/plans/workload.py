@@ -60,7 +60,8 @@ class Workload:
     def ratings(self) -> DataFrame:
         if self._ratings_override is not None:
             return self._ratings_override
-        return self._keep(ratings.load_ratings(self.rating_rows))
+        lines = stored(ratings.load_ratings(self.rating_rows).drop("review_id"), "clean-ratings")
+        return ratings.layout(lines.withColumnRenamed("rating", "value"))
 
     @cached_property
     def movies(self) -> DataFrame:
@@ -75,13 +76,9 @@ class Workload:
         return viewers.load_viewers(self.spark, self.viewer_rows if tables.has_table(self.spark, self.base_dir, "viewers") else None)
 
     # ------------------------------------------------------------ joins
-    @cached_property
-    def joined(self) -> DataFrame:
-        return self._keep(joins.ratings_with_movies(self.ratings, self.movies))
-
     @cached_property
     def genres(self) -> DataFrame:
-        return self._keep(joins.rating_genres(self.joined))
+        return joins.genre_ratings(self.ratings, self.movies)
 
     # ------------------------------------------------------------ stats
     @cached_property

@@ -69,8 +69,15 @@ def layout(lines: DataFrame, *extra: str) -> DataFrame:
 
 
 def accepted_lines(rating_rows: DataFrame, *extra: str) -> DataFrame:
-    """Accepted lines in the clean ratings layout, plus any extra raw columns asked for."""
-    return clean_layout(rating_lines(rating_rows, *extra), *extra)
+    """Accepted lines in the clean ratings layout, plus any extra raw columns asked for.
+
+    Only the columns that are returned are compared to find copies of a line, so the shuffle
+    carries the parsed rating and no time that nobody asked for.
+    """
+    value = parse.rating_value(F.col("rating"))
+    complete = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rated_at").isNotNull()
+    parsed = rating_rows.where(complete).select("line_no", "user_id", "movie_id", value.alias("value"), *extra).distinct()
+    return layout(parsed.where(F.col("value").between(parse.MIN_RATING, parse.MAX_RATING)), *extra)
 
 
 def checked_lines(rating_rows: DataFrame) -> DataFrame:
