@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.operators.features import FEATURE_CTES
+from cinerank.operators.features import FEATURE_CTES, feature_cells, packed_cells
 
 def side_of_kind():
     """Users form the 'user' side of the feature matrices, movies the 'item' side."""
@@ -53,15 +53,10 @@ def feature_preview(matrices: DataFrame, vocabulary: DataFrame, index: DataFrame
 
 def distinct_feature_rows(matrices: DataFrame, index: DataFrame) -> DataFrame:
     """Number of different dense row vectors per side (float values; an all-zero row counts once)."""
-    vectors = matrices.groupBy("side", "row_idx").agg(
-        F.array_sort(F.collect_list(F.struct("feature_idx", "value"))).alias("v")
-    )
-    rows = indexed_rows(index).join(vectors, ["side", "row_idx"], "left").select(
-        "side", F.coalesce("v", F.array().cast("array<struct<feature_idx:int,value:float>>")).alias("v")
-    )
-    return rows.groupBy("side", "v").agg(F.lit(1).alias("one")).groupBy("side").agg(
-        F.count(F.lit(1)).alias("distinct")
-    )
+    packed = packed_cells(matrices)
+    different = packed.select("side", "f", "v").distinct().groupBy("side").agg(F.count(F.lit(1)).alias("n"))
+    empty = indexed_rows(index).join(packed.select("side", "row_idx"), ["side", "row_idx"], "left_anti").select("side", F.lit(1).cast("long").alias("n")).distinct()
+    return different.unionByName(empty).groupBy("side").agg(F.sum("n").alias("distinct"))
 
 
 def _column_moments(matrices: DataFrame, index: DataFrame, columns: DataFrame) -> DataFrame:
@@ -130,15 +125,15 @@ def feature_correlation(matrices: DataFrame, vocabulary: DataFrame, index: DataF
     One pass builds each row's first ``width`` values and sums their pairwise
     products; rows without listed cells add nothing to any sum but count in n.
     """
-    head = matrices.where(F.col("feature_idx") < width).groupBy("side", "row_idx").agg(
-        F.map_from_entries(F.collect_list(F.struct("feature_idx", F.col("value").cast("double")))).alias("m")
-    )
+    # Cells are in feature order, so the first ``width`` cells of a row hold all that are wanted.
+    head = packed_cells(matrices).select(
+        "side", F.map_from_arrays(F.slice("f", 1, width), F.slice(F.col("v").cast("array<double>"), 1, width)).alias("m"))
     x = [F.coalesce(F.try_element_at(F.col("m"), F.lit(i)), F.lit(0.0)) for i in range(width)]
     sums = head.select("side", *[x[i].alias(f"x{i}") for i in range(width)]).groupBy("side").agg(
         *[F.sum(f"x{i}").alias(f"s{i}") for i in range(width)],
         *[F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}_{j}") for i in range(width) for j in range(i, width)],
     )
-    moments = _column_moments(matrices, index, vocabulary.where(F.col("feature_idx") < width))
+    moments = _column_moments(feature_cells(matrices), index, vocabulary.where(F.col("feature_idx") < width))
     constant = moments.select(
         "side",
         "feature_idx",

@@ -298,7 +298,7 @@ def feature_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Workload(spark, base_dir)
-    return diagnostics.distinct_feature_rows(w.matrices, w.index)
+    return diagnostics.distinct_feature_rows(w.packed, w.index)
 
 
 def feature_column_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -313,7 +313,7 @@ def feature_column_sums(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Workload(spark, base_dir)
-    return diagnostics.feature_correlation(w.matrices, w.vocabulary, w.index)
+    return diagnostics.feature_correlation(w.packed, w.vocabulary, w.index)
 
 
 # ------------------------------------------------------------------ scoring with given parameters

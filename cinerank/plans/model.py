@@ -45,7 +45,7 @@ def save_model(model: DataFrame, path: str) -> DataFrame:
 def train_ranker(spark: SparkSession, base_dir: str, output_dir: str | None = None, epochs: int = 35) -> DataFrame:
     """Trains on all accepted ratings and persists the parameters as a table."""
     w = Workload(spark, base_dir)
-    model = training.train_ranker(w.interactions, w.matrices, w.vocabulary, epochs=epochs)
+    model = training.train_ranker(w.interactions, w.packed, w.vocabulary, epochs=epochs)
     return save_model(model, output_dir or _output_dir(spark, "ranker"))
 
 
@@ -54,7 +54,7 @@ def train_epoch_loss(spark: SparkSession, base_dir: str, epochs: int = 35, test_
     full = Workload(spark, base_dir)
     train = full.ratings.where(~indexing.in_test_part(full.ratings, test_size, seed))
     w = Workload(spark, base_dir, ratings_override=stored(train, "training-part"))
-    _, history = training.fit_ranker(w.interactions, w.matrices, w.vocabulary, epochs=epochs, seed=seed)
+    _, history = training.fit_ranker(w.interactions, w.packed, w.vocabulary, epochs=epochs, seed=seed)
     return spark.createDataFrame(history, "epoch int, positives long, mean_loss double, violation_rate double")
 
 
@@ -86,9 +86,9 @@ def train_and_evaluate(
     train_ratings, test_ratings = (stored(full.ratings.where(part), "split-part") for part in (~in_test, in_test))
 
     w = Workload(spark, base_dir, ratings_override=train_ratings)
-    model = save_model(training.train_ranker(w.interactions, w.matrices, w.vocabulary, epochs=epochs, seed=seed), f"{out}/model")
+    model = save_model(training.train_ranker(w.interactions, w.packed, w.vocabulary, epochs=epochs, seed=seed), f"{out}/model")
     scoring.top_feature_weights(w.vocabulary, model).write.mode("overwrite").parquet(f"{out}/top_feature_weights")
-    reps = scoring.representations(w.matrices, w.vocabulary, model, w.index).persist()
+    reps = scoring.representations(w.packed, w.vocabulary, model, w.index).persist()
 
     test_interactions = indexing.interactions(test_ratings, w.index).persist()
     dropped = test_ratings.count() - test_interactions.count()
@@ -114,8 +114,8 @@ def backtest_by_time(spark: SparkSession, base_dir: str, epochs: int = 35, test_
     lines = _timed_ratings(spark, base_dir)
     newest = indexing.in_newest_part(lines, test_size)
     w = Workload(spark, base_dir, ratings_override=stored(lines.where(~newest).drop("rated_at"), "older-ratings"))
-    fitted = training.train_ranker(w.interactions, w.matrices, w.vocabulary, epochs=epochs, seed=seed)
-    ranker = stored(scoring.representations(w.matrices, w.vocabulary, fitted, w.index), "representations")
+    fitted = training.train_ranker(w.interactions, w.packed, w.vocabulary, epochs=epochs, seed=seed)
+    ranker = stored(scoring.representations(w.packed, w.vocabulary, fitted, w.index), "representations")
     counts = w.interactions.groupBy(F.lit("item").alias("side"), F.col("item_idx").alias("idx")).agg(F.count(F.lit(1)).alias("lines"))
     popularity = ranker.select("side", "id", "idx").join(counts, ["side", "idx"], "left").select(
         "side", "id", "idx", F.coalesce("lines", F.lit(0)).cast("double").alias("bias"), F.array(F.lit(0.0)).alias("embedding"))
@@ -145,8 +145,8 @@ def tune_ranker(spark: SparkSession, base_dir: str, output_dir: str | None = Non
     validation = stored(indexing.interactions(known.where(newest), w.index), "validation-interactions")
     tried = []
     for penalty in sorted(penalties, reverse=True):
-        fitted = stored(training.train_ranker(w.interactions, w.matrices, w.vocabulary, epochs=epochs, alpha=penalty, seed=seed), "tried-ranker")
-        reps = stored(scoring.representations(w.matrices, w.vocabulary, fitted, w.index), "representations")
+        fitted = stored(training.train_ranker(w.interactions, w.packed, w.vocabulary, epochs=epochs, alpha=penalty, seed=seed), "tried-ranker")
+        reps = stored(scoring.representations(w.packed, w.vocabulary, fitted, w.index), "representations")
         measured = scoring.auc(scoring.auc_per_user(reps, validation)).first()
         tried.append((penalty, measured["users"], measured["auc"], fitted))
     best = max(tried, key=lambda t: -1.0 if t[2] is None else t[2])
@@ -179,7 +179,7 @@ def feature_report(spark: SparkSession, base_dir: str, show: bool = False) -> Da
             F.lit("density").alias("section"), "side",
             F.inline(F.array(*[F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("value")) for c in ("rows", "cols", "nonzeros", "density")])),
         ),
-        diagnostics.distinct_feature_rows(m, idx).select(
+        diagnostics.distinct_feature_rows(w.packed, idx).select(
             F.lit("distinct_rows").alias("section"), "side", F.lit("distinct").alias("label"), F.col("distinct").cast("double").alias("value")
         ),
         diagnostics.feature_column_stats(m, v, idx).select(
@@ -189,7 +189,7 @@ def feature_report(spark: SparkSession, base_dir: str, show: bool = False) -> Da
         diagnostics.feature_column_sums(m, v).select(
             F.lit("column_sums").alias("section"), "side", F.col("feature").alias("label"), F.col("total").alias("value")
         ),
-        diagnostics.feature_correlation(m, v, idx).select(
+        diagnostics.feature_correlation(w.packed, v, idx).select(
             F.lit("correlation").alias("section"), "side", F.concat_ws(",", F.col("i").cast("string"), F.col("j").cast("string")).alias("label"), F.col("corr").alias("value")
         ),
     ]
