@@ -6,6 +6,9 @@ ranks. An exact count per part then tells which part holds which rank, and only
 of those narrow parts are counted and put in order. The sketch decides how much is sorted,
 never what is found. Of a key that most rows of a group may have, such as the zeros that fill
 a sparse column, only the number is taken.
+
+Where many rows share few keys, they are counted first (:func:`keys_of_counts`). Nothing then
+looks at single rows any more.
 """
 
 from __future__ import annotations
@@ -44,13 +47,33 @@ def keys_at_ranks(rows: DataFrame, ranks: Column, smallest: int | None = None) -
         F.filter(F.array_distinct(ranks), lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("size"))).alias("ranks"))
     wanted = stored(wanted.where(F.size("ranks") > 0), "rank-parts")
 
-    counted = placed.join(wanted, ["g", "part"]).groupBy("g", "part", "n", "before", "ranks", "k").agg(F.count(F.lit(1)).alias("size"))
+    return _found(placed.join(wanted, ["g", "part"]).groupBy("g", "part", "n", "before", "ranks", "k").agg(F.count(F.lit(1)).alias("size")))
+
+
+def _found(counted: DataFrame) -> DataFrame:
+    """(g, n, keys) from the counted keys of each part (g, part, n, before, ranks, k, size) that holds a wanted rank."""
     end = F.col("before") + F.sum("size").over(Window.partitionBy("g", "part").orderBy("k"))
     here = F.filter("ranks", lambda r: (r >= F.col("end") - F.col("size")) & (r < F.col("end")))
     found = counted.withColumn("end", end).select("g", "n", "k", F.explode(here).alias("rank"))
     return found.groupBy("g", "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "k"))).alias("keys"))
 
 
+def keys_of_counts(counted: DataFrame, ranks: Column) -> DataFrame:
+    """(g, n, keys) as in :func:`keys_at_ranks`, from the distinct keys of each group and their numbers (g, k, size).
+
+    The keys are dealt by ranges. The sizes of the ranges tell which of them hold the wanted ranks,
+    and only the keys there are put in order.
+    """
+    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(counted.repartitionByRange(partitions, "g", "k").withColumn("part", F.spark_partition_id()), "counted-keys")
+    group = Window.partitionBy("g")
+    before = F.sum("held").over(group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = ranged.groupBy("g", "part").agg(F.sum("size").alias("held")).withColumns({"n": F.sum("held").over(group), "before": F.coalesce(before, F.lit(0))})
+    here = F.filter(F.array_distinct(ranks), lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("held")))
+    wanted = parts.select("g", "part", "n", "before", here.alias("ranks")).where(F.size("ranks") > 0)
+    return _found(ranged.join(F.broadcast(wanted), ["g", "part"]))
+
+
 def key_at_rank(df: DataFrame, key: str, rank: int) -> int:
     """The key at a 0-based rank of all rows."""
     rows = df.select(F.lit(0).alias("g"), F.col(key).alias("k"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions import parse
-from cinerank.operators.ranks import keys_at_ranks
+from cinerank.operators.ranks import keys_of_counts
 from cinerank.operators.stats import STATS_CTES, with_labels
 from cinerank.sources.catalog import CATALOG_CTES
 from cinerank.sources.storage import stored
@@ -48,20 +48,21 @@ def exact_quantile_edges(values: DataFrame, probs=QUINTILES) -> DataFrame:
     """(column_name, edges): distinct quantile edges, linearly interpolated and rounded to 10 decimals.
 
     ``values`` is (column_name, value) with values from 0 on a 1e-9 grid, so that they are
-    exact integer keys. Zeros are counted and never searched. A column of zeros has no row.
-    With a column ``size``, a row of value 0 stands for that many.
+    exact integer keys. Equal values are counted before anything else. A column of zeros has no row.
+    With a column ``size``, a row stands for that many.
     """
     scale = 10**VALUE_DECIMALS
-    keyed = values.select(F.col("column_name").alias("g"), F.round(F.col("value") * scale).cast("bigint").alias("k"), *(["size"] if "size" in values.columns else []))
+    size = F.sum("size") if "size" in values.columns else F.count(F.lit(1))
+    counted = values.groupBy(F.col("column_name").alias("g"), "value").agg(size.alias("size")).select("g", F.round(F.col("value") * scale).cast("bigint").alias("k"), "size")
     places = F.array(*[F.lit(p) * (F.col("n") - 1) for p in probs])
     ranks = F.flatten(F.transform(places, lambda at: F.array(F.floor(at), F.ceil(at))))
 
     def edge(at):
-        low, high = (F.coalesce(F.try_element_at("keys", rank), F.lit(0)) / scale for rank in (F.floor(at), F.ceil(at)))
+        low, high = (F.element_at("keys", rank) / scale for rank in (F.floor(at), F.ceil(at)))
         return F.round(low + (high - low) * (at - F.floor(at)), EDGE_DECIMALS)
 
-    found = keys_at_ranks(keyed, ranks, smallest=0)
-    return found.select(F.col("g").alias("column_name"), F.array_distinct(F.transform(places, edge)).alias("edges"))
+    found = keys_of_counts(counted, ranks).select(F.col("g").alias("column_name"), F.array_distinct(F.transform(places, edge)).alias("edges"))
+    return found.where(F.array_max("edges") > 0)
 
 
 def approx_quantile_edges(values: DataFrame, probs=QUINTILES, accuracy: int = 10000) -> DataFrame:
@@ -190,8 +191,8 @@ def popularity_threshold(movie_stats: DataFrame, q: float = 0.9, approximate: bo
         t = movie_stats.agg(F.percentile_approx(F.log1p("num_ratings"), q, 10000).alias("t")).collect()[0]["t"]
         return F.lit(t)
     place = F.lit(q) * (F.col("n") - 1)
-    counts = movie_stats.select(F.lit(0).alias("g"), F.col("num_ratings").alias("k"))
-    found = keys_at_ranks(counts, F.array(F.floor(place), F.ceil(place))).first()
+    counts = movie_stats.groupBy(F.lit(0).alias("g"), F.col("num_ratings").alias("k")).agg(F.count(F.lit(1)).alias("size"))
+    found = keys_of_counts(counts, F.array(F.floor(place), F.ceil(place))).first()
     if found is None:
         return F.lit(0.0)
     keys, pos = found["keys"], q * (found["n"] - 1)
