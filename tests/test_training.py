@@ -87,6 +87,18 @@ def test_bits_mark_what_a_user_has_rated(spark):
     assert marked == {(1, 0): [10, 40], (1, 1): [10, 40], (2, 0): [70], (3, 0): None}
 
 
+def test_blocks_carry_what_their_user_has_rated(spark):
+    rows = [(n, 1, n % 700) for n in range(1400)] + [(1400, 2, 5), (1401, 2, 690)]
+    lines = spark.createDataFrame(rows, "line_no long, user_idx long, item_idx long")
+    cells = spark.createDataFrame([("item", 5, 0, 1.0)], "side string, row_idx long, feature_idx int, value float")
+    blocks = training.user_blocks(lines, cells).orderBy("user_idx", "part").toArrow().combine_chunks().to_batches()[0]
+    users = blocks["user_idx"].to_pylist()
+    assert users == [1, 1, 1, 2] and sorted(sum(blocks["line_no"].to_pylist(), [])) == list(range(1402))
+    pool = np.array([5, 300, 690, 900])
+    found = training.open_draws(blocks, pool, np.arange(4), np.tile(np.arange(4), (4, 1)))
+    assert found.tolist() == [[False, False, False, True]] * 3 + [[False, True, False, True]]
+
+
 def test_the_penalty_that_orders_unseen_ratings_best_is_kept(spark, tiny, tmp_path):
     found = model.tune_ranker(spark, tiny, str(tmp_path / "tuned"), epochs=4).collect()
     assert [r["l2_penalty"] for r in found] == [0.6, 0.01, 0.0001] and len({r["users"] for r in found}) == 1
